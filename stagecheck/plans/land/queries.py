@@ -9,6 +9,7 @@ open rows, and the export writes and reads back a run).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,18 @@ from stagecheck.sources.schemas import LAND_SCHEMAS
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder."""
+    """A fresh folder under the cluster's shared checkpoint folder.
+
+    On a cluster the folder must be one every executor reaches, so it comes
+    from ``spark.checkpoint.dir``. Only a local-mode session without that
+    setting, where driver and executors share one machine, falls back to a
+    new temporary folder.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="stagecheck-")
     return f"{base.rstrip('/')}/stagecheck/{name}/{uuid.uuid4().hex}"
 
 

@@ -29,3 +29,10 @@ def lineitem_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         F.col("record_id"), F.col("l_linenumber").alias("line"), F.col("rows"), F.col("status")
     )
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB) of one of the order audits, from ``sql/`` beside this module."""
+    from pathlib import Path
+
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()
