@@ -4,8 +4,8 @@ The extract (the feed) is first reduced to one summary row per normalized key:
 for every compared value its minimum and maximum over the feed rows with that
 key. A target record agrees with all of its paired feed rows exactly when, for
 each value, minimum and maximum both equal the record's value. The summary is
-therefore enough to judge each target record in one full outer join, which also
-yields the feed-only keys, and:
+therefore enough to judge each target record with one left join (and to find
+the feed-only keys with one anti join), and:
 
 * exact repeats and late rows change nothing (min and max are idempotent and
   order-free), so a feed can be summarized in pieces, per file or per
@@ -20,7 +20,6 @@ comes out as a single feed-side failure with neither id nor key.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +30,6 @@ KEY = "_key"
 ROWS = "_rows"
 
 
-@dataclass(frozen=True)
-class Compared:
-    """One compared value: its label and the expressions on each side."""
-
-    label: str
-    target: Column
-    feed: Column
-
-
 def summarize_feed(
     feed: DataFrame,
     key: Column,
@@ -94,6 +84,11 @@ def reconcile_summary(
     equals the target value, NULL as 0 on both sides. With ``nulls="ignore"``
     a NULL on either side never differs. The message names the missing side
     or each unequal pair by its label.
+
+    Target records left-join the summary (one row per key, so each record gets
+    exactly one row), and feed-only keys are an anti join of the summary
+    against the distinct target keys. Neither is a full outer join, so a key
+    shared by many target records stays splittable by adaptive skew handling.
     """
     names = [name for name, _ in values]
     labels = list(labels or names)
@@ -103,11 +98,7 @@ def reconcile_summary(
     tgt = target.select(*cols)
     tgt = tgt.withColumn("_tspread", spread_key(F.col("_tkey").isNull(), F.col("record_id")))
     feed = summary.withColumn("_fspread", F.lit(0).cast("bigint"))
-    joined = tgt.join(
-        feed,
-        (tgt["_tkey"] == feed[KEY]) & (tgt["_tspread"] == feed["_fspread"]),
-        "full_outer",
-    )
+    paired = tgt.join(feed, (tgt["_tkey"] == feed[KEY]) & (tgt["_tspread"] == feed["_fspread"]), "left")
 
     unequal = []
     for name, label in zip(names, labels):
@@ -117,9 +108,6 @@ def reconcile_summary(
         else:
             differs = t.isNotNull() & lo.isNotNull() & ((lo != t) | (hi != t))
         unequal.append((differs, label, t, lo, hi))
-
-    target_only = F.col(ROWS).isNull()
-    feed_only = F.col("record_id").isNull() & F.col("_tspread").isNull()
     if nulls == "zero":
         detail = F.concat(
             F.lit("unequal: "),
@@ -138,20 +126,27 @@ def reconcile_summary(
                 for d, label, t, lo, hi in unequal
             ],
         )
-    feed_key_missing = F.col(KEY).isNull()
-    missing_target = missing_in_target if isinstance(missing_in_target, Column) else F.lit(missing_in_target)
-    v = verdict(
-        (feed_only & feed_key_missing, FAIL, feed_without_key),
-        (feed_only, FAIL, missing_target),
-        (target_only, FAIL, missing_in_feed),
+    judged = verdict(
+        (F.col(ROWS).isNull(), FAIL, missing_in_feed),
         (any_of(d for d, *_ in unequal), FAIL, detail),
     )
-    return joined.select(
+    records = paired.select(
         F.col("record_id"),
-        F.when(feed_only, F.col(KEY)).cast("string").alias("record_key"),
-        v.status.alias("status"),
-        v.message.alias("message"),
+        F.lit(None).cast("string").alias("record_key"),
+        judged.status.alias("status"),
+        judged.message.alias("message"),
+    )
+
+    target_keys = target.select(key.alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
+    feed_only = summary.join(target_keys, summary[KEY] == target_keys["_tk"], "left_anti")
+    missing_target = missing_in_target if isinstance(missing_in_target, Column) else F.lit(missing_in_target)
+    orphans = feed_only.select(
+        F.lit(None).cast("bigint").alias("record_id"),
+        F.col(KEY).cast("string").alias("record_key"),
+        F.lit(FAIL).alias("status"),
+        F.when(F.col(KEY).isNull(), F.lit(feed_without_key)).otherwise(missing_target).alias("message"),
     )
+    return records.unionByName(orphans)
 
 
 def diff_tables(
