@@ -10,7 +10,8 @@ from stagecheck.functions.verdict import (
     any_of,
     missing_list,
     norm,
-    spread_key,
+    lookup_key,
+    probe_key,
     text,
     verdict,
 )
@@ -25,7 +26,8 @@ __all__ = [
     "any_of",
     "missing_list",
     "norm",
-    "spread_key",
+    "lookup_key",
+    "probe_key",
     "text",
     "verdict",
 ]

@@ -82,11 +82,24 @@ def text(column: Column | str, null_text: str = "(null)") -> Column:
     return F.coalesce(col.cast("string"), F.lit(null_text))
 
 
-def spread_key(is_null: Column, row_hash_of: Column) -> Column:
-    """Extra join key that scatters rows whose real key is NULL.
-
-    Rows with a NULL key can never match an equi-join, but they all hash to one
-    partition. Joining on this column as well (``0`` on the other side) sends
-    them to partitions by a hash of the row instead, without changing any match.
+def probe_key(parts: Sequence[Column], row_hash_of: Column) -> Column:
+    """Join key of the side whose rows are being judged.
+
+    A struct of a NULL flag, a spread value and the key parts. Rows whose key
+    has a NULL part cannot match anything, but with a plain key they would all
+    hash to one partition; here their flag is set (so they equal no lookup
+    key) and their spread value is a hash of the row, which scatters them.
+    Rows without NULLs carry flag false and spread 0 and match as usual.
     """
-    return F.when(is_null, F.xxhash64(row_hash_of)).otherwise(F.lit(0).cast("bigint"))
+    is_null = any_of(p.isNull() for p in parts)
+    spread = F.when(is_null, F.xxhash64(row_hash_of)).otherwise(F.lit(0).cast("bigint"))
+    return F.struct(is_null.alias("unmatched"), spread.alias("spread"), *[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+def lookup_key(parts: Sequence[Column]) -> Column:
+    """Join key of the looked-up side, matching ``probe_key`` of rows without NULLs."""
+    return F.struct(
+        F.lit(False).alias("unmatched"),
+        F.lit(0).cast("bigint").alias("spread"),
+        *[p.alias(f"k{i}") for i, p in enumerate(parts)],
+    )

@@ -12,7 +12,7 @@ the feed-only keys with one anti join), and:
   micro-batch, and the pieces merged later with ``merge_summaries``;
 * the shuffle carries one row per distinct feed key, however often it repeats.
 
-NULL target keys never pair; they join on a row-hash spread key so they do not
+NULL target keys never pair; their join key carries a row hash so they do not
 gather in one partition. Feed rows with a NULL key form one summary row, which
 comes out as a single feed-side failure with neither id nor key.
 """
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.functions.verdict import FAIL, any_of, spread_key, verdict
+from stagecheck.functions.verdict import FAIL, any_of, lookup_key, probe_key, verdict
 
 KEY = "_key"
 ROWS = "_rows"
@@ -96,9 +96,9 @@ def reconcile_summary(
     for name, expr in values:
         cols.append((F.coalesce(expr, F.lit(0)) if nulls == "zero" else expr).alias(f"t_{name}"))
     tgt = target.select(*cols)
-    tgt = tgt.withColumn("_tspread", spread_key(F.col("_tkey").isNull(), F.col("record_id")))
-    feed = summary.withColumn("_fspread", F.lit(0).cast("bigint"))
-    paired = tgt.join(feed, (tgt["_tkey"] == feed[KEY]) & (tgt["_tspread"] == feed["_fspread"]), "left")
+    tgt = tgt.withColumn("_tk", probe_key([F.col("_tkey")], F.col("record_id")))
+    feed = summary.withColumn("_fk", lookup_key([F.col(KEY)]))
+    paired = tgt.join(feed, tgt["_tk"] == feed["_fk"], "left")
 
     unequal = []
     for name, label in zip(names, labels):

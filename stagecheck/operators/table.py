@@ -23,7 +23,8 @@ from stagecheck.functions.verdict import (
     PASS,
     Verdict,
     any_of,
-    spread_key,
+    lookup_key,
+    probe_key,
     verdict,
 )
 
@@ -44,24 +45,20 @@ def mark_matches(
     """Left-join ``df`` to the distinct keys of ``other`` and add a boolean ``_hit``.
 
     One output row per input row, however many rows of ``other`` match. A row
-    with a NULL key gets ``_hit = false``.
+    with a NULL key gets ``_hit = false`` and is scattered by ``row_hash``
+    rather than sent to one partition (see ``probe_key``).
     """
     names = [f"_k{i}" for i in range(len(keys))]
     right = (
         other.select(*[k.alias(n) for k, n in zip(other_keys, names)])
         .where(~any_of(F.col(n).isNull() for n in names))
+        .select(lookup_key([F.col(n) for n in names]).alias("_rk"))
         .distinct()
-        .withColumn("_spread", F.lit(0).cast("bigint"))
         .withColumn(HIT, F.lit(True))
     )
-    left_names = [f"_l{i}" for i in range(len(keys))]
-    left = df.select("*", *[k.alias(n) for k, n in zip(keys, left_names)])
-    is_null = any_of(F.col(n).isNull() for n in left_names)
     hash_of = row_hash if row_hash is not None else F.struct(*[F.col(c) for c in df.columns])
-    left = left.withColumn("_lspread", spread_key(is_null, hash_of))
-    condition = [left[ln] == right[rn] for ln, rn in zip(left_names, names)]
-    condition.append(left["_lspread"] == right["_spread"])
-    joined = left.join(right, condition, "left")
+    left = df.select("*", probe_key(list(keys), hash_of).alias("_lk"))
+    joined = left.join(right, left["_lk"] == right["_rk"], "left")
     return joined.select(*[left[c] for c in df.columns], F.coalesce(right[HIT], F.lit(False)).alias(HIT))
 
 

@@ -66,10 +66,19 @@ class FrameCheck:
     build: Callable[[Tables], DataFrame]
     guidance: str = ""
     has_key: bool = False
+    only_if_rows: str | None = None
 
     def frame(self, tables: Tables) -> DataFrame:
-        """The check on its own, with the columns its build documents."""
-        return self.build(tables)
+        """The check on its own, with the columns its build documents.
+
+        With ``only_if_rows`` the check is skipped, giving no rows at all,
+        while that table is empty. The test is an uncorrelated ``EXISTS``,
+        which Spark evaluates once, stopping at the table's first row.
+        """
+        frame = self.build(tables)
+        if self.only_if_rows is not None:
+            frame = frame.where(tables[self.only_if_rows].exists())
+        return frame
 
 
 Check = RowCheck | FrameCheck

@@ -227,10 +227,8 @@ def well_reconciliation(t: Tables) -> DataFrame:
 
 
 def owner_reconciliation(t: Tables) -> DataFrame:
-    """Skipped entirely, with no rows, while the owner extract is empty."""
-    feed = t["acctg_owner"]
     owners = t["owner_master"].select("owner_id", "owner_number", "owner_name")
-    return reconcile_owners(owners, owner_summary(feed)).where(feed.exists())
+    return reconcile_owners(owners, owner_summary(t["acctg_owner"]))
 
 
 def link_end(kind: str) -> list[Column]:
@@ -477,6 +475,8 @@ def build_pack() -> Pack:
             "owner_reconciliation", OWNER,
             "Owners and the accounting owner extract match both ways, with equal names",
             ("owner_master", "acctg_owner"), owner_reconciliation, has_key=True,
+            only_if_rows="acctg_owner",
+            guidance="skipped while the owner extract is empty; see owner_feed_populated",
         ),
         FrameCheck(
             "cross_reference_reciprocal", CROSS_REFERENCE,

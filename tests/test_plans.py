@@ -64,3 +64,26 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "INSET" in plan or "In(" in plan
     scan = [line for line in plan.split("\n") if "FileScan" in line and "provision.parquet" in line][0]
     assert "yes_no" not in scan and "agreement_provision_type_code" in scan
+
+
+def test_null_keys_are_scattered_not_gathered(spark, data_dir):
+    # Small test tables are broadcast; turn that off to see the shuffle used at scale.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = land_tables(spark, str(data_dir / "sf0.001"))
+        plan = plan_text(LAND_PACK["payee_owner_exists"].frame(tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "hashpartitioning(_lk" in plan
+    assert "xxhash64(agreement_payee_id" in plan
+
+
+def test_skipped_check_gives_no_rows_while_its_table_is_empty(spark, data_dir):
+    tables = land_tables(spark, str(data_dir / "sf0.001"))
+    emptied = dict(tables, acctg_owner=tables["acctg_owner"].limit(0))
+    assert LAND_PACK["owner_reconciliation"].frame(emptied).count() == 0
+    assert LAND_PACK["owner_reconciliation"].frame(tables).count() > 0
+    assert LAND_PACK["well_reconciliation"].frame(dict(tables, acctg_well=tables["acctg_well"].limit(0))).where(
+        "status = 'FAIL'"
+    ).count() == tables["asset"].count()
