@@ -36,18 +36,31 @@ class BatchLedger:
         self.spark = spark
         self.root = folder.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
-        """Batch id to committed attempt; one small record per batch."""
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
-            return {}
-        rows = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
-        return {int(r["batch_id"]): r["attempt"] for r in rows}
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` is already recorded; looks up that batch only."""
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def committed(self) -> DataFrame | None:
+        """The recorded attempt of each committed batch, as a DataFrame.
+
+        One row per batch. It stays distributed: a stream that runs for months
+        has as many rows as micro-batches, which is no list to hold in Python.
+        """
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Land one micro-batch unless it is already committed; True if written now."""
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return False
         attempt = f"a{uuid.uuid4().hex}"
         batch.write.parquet(f"{self.root}/parts/batch_id={batch_id}/attempt={attempt}")
@@ -58,11 +71,15 @@ class BatchLedger:
         return True
 
     def read(self, schema: StructType) -> DataFrame:
-        """All committed rows, with the landed schema; empty before the first batch."""
+        """All committed rows, with the landed schema; empty before the first batch.
+
+        A left semi join on ``(batch_id, attempt)`` keeps only recorded
+        attempts; the commit side has one row per batch and is broadcast by
+        Spark's own size check when small.
+        """
         done = self.committed()
-        if not done:
+        if done is None:
             return self.spark.createDataFrame([], schema)
-        keys = sorted(f"{b}/{a}" for b, a in done.items())
         stored = self.spark.read.parquet(f"{self.root}/parts")
-        chosen = stored.where(F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))
+        chosen = stored.join(done, ["batch_id", "attempt"], "left_semi")
         return chosen.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
