@@ -21,11 +21,12 @@ from stagecheck.operators.profile import profile_tables
 from stagecheck.plans.checks import LOG_COLUMNS
 from stagecheck.plans.export import read_log, write_run
 from stagecheck.plans.land.pack import LAND_PACK
+from stagecheck.plans.land.setup import land_pack_for
 from stagecheck.plans.report import REPORT_COLUMNS, checklist_report
 from stagecheck.plans.review import area_summary, open_items
 from stagecheck.plans.suite import AuditRun, run_audit
-from stagecheck.sources.reader import read_tables
-from stagecheck.sources.schemas import LAND_SCHEMAS
+from stagecheck.sources.reader import read_present_tables, read_tables
+from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -54,8 +55,17 @@ def check_frame(spark: SparkSession, folder: str, check_id: str) -> DataFrame:
     return check.frame(land_tables(spark, folder, check.reads))
 
 
+def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The land tables, which must all be there, and whichever setup tables are."""
+    tables = land_tables(spark, folder)
+    tables.update(read_present_tables(spark, folder, SETUP_SCHEMAS))
+    return tables
+
+
 def land_run(spark: SparkSession, folder: str) -> AuditRun:
-    return run_audit(land_tables(spark, folder), LAND_PACK)
+    """One run of the land pack, with the setup checks whose tables are in the folder."""
+    tables = audit_tables(spark, folder)
+    return run_audit(tables, land_pack_for(tables))
 
 
 def agreement_name_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +219,8 @@ def land_qc_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_qc_report(spark: SparkSession, folder: str) -> DataFrame:
     """The reviewer's checklist, one row per check of the pack."""
-    return checklist_report(land_run(spark, folder).log, LAND_PACK).select(*REPORT_COLUMNS)
+    run = land_run(spark, folder)
+    return checklist_report(run.log, run.pack).select(*REPORT_COLUMNS)
 
 
 def qc_open_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,15 +236,15 @@ def qc_area_summary(spark: SparkSession, folder: str) -> DataFrame:
 def qc_log_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store a run's log and report under the shared folder and read the log back."""
     run = land_run(spark, folder)
-    report = checklist_report(run.log, LAND_PACK, sign_off_columns=True)
+    report = checklist_report(run.log, run.pack, sign_off_columns=True)
     out = shared_folder(spark, "exports")
     write_run(run, report, out)
     return read_log(spark, out, run.run_id).select(*LOG_COLUMNS)
 
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, nulls and a distinct estimate for every column of the twelve tables."""
-    return profile_tables(land_tables(spark, folder))
+    """Rows, nulls and a distinct estimate for every column of the audited tables."""
+    return profile_tables(audit_tables(spark, folder))
 
 
 def entity_key(kind: str):

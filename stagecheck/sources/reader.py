@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
@@ -78,6 +79,30 @@ def read_tables(
     return frames
 
 
+def read_present_tables(
+    spark: SparkSession,
+    folder: str,
+    schemas: Mapping[str, StructType],
+    fmt: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Read those of the declared tables that exist in ``folder``, checked like ``read_tables``.
+
+    A table that is not there is left out; one that is there but does not
+    match its declaration stops the read, as in ``read_tables``. Finding out
+    costs one listing of the path per table, no data.
+    """
+    present = []
+    for name in schemas:
+        try:
+            spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        present.append(name)
+    return read_tables(spark, folder, present, schemas, fmt) if present else {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one file-backed table by name without a declared schema."""
     return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")

@@ -210,3 +210,72 @@ LAND_SCHEMAS: dict[str, StructType] = {
 
 # The two extracts of the accounting system; all other tables are staging tables.
 FEEDS = ("acctg_owner", "acctg_well")
+
+# Setup tables: the client's companies, operating areas with their teams and
+# tracts, geological basins, prospects, well tracts, owner addresses and the
+# parties provisions are billed to. Their checks join the audit when present.
+
+COMPANY = _schema(("company_id", ID), ("company_code", TEXT))
+
+PROVISION_BILL_TO = _schema(("agreement_provision_bill_to_id", ID), ("agreement_provision_id", ID))
+
+AREA_GEO_BASIN = _schema(("area_geo_basin_id", ID))
+
+AREA_GEO_BASIN_FORMATION = _schema(("area_geo_basin_formation_id", ID), ("area_geo_basin_id", ID))
+
+AREA_HIERARCHY = _schema(("area_hierarchy_id", ID), ("area_geo_basin_id", ID))
+
+AREA = _schema(
+    ("area_id", ID),
+    ("area_hierarchy_id", ID),
+    ("area_name", TEXT),
+    ("area_legal", TEXT),
+    ("area_description", TEXT),
+)
+
+AREA_TEAM = _schema(("area_team_id", ID), ("area_id", ID))
+
+AREA_TRACT = _schema(
+    ("area_tract_id", ID),
+    ("area_id", ID),
+    ("area_tract_number", TEXT),
+    ("state_abbr", TEXT),
+    ("county", TEXT),
+    ("tract_legal", TEXT),
+    ("allocation_factor", SHARE),
+)
+
+ASSET_TRACT = _schema(
+    ("asset_tract_id", ID),
+    ("asset_id", ID),
+    ("asset_tract_number", TEXT),
+    ("state_abbr", TEXT),
+    ("county", TEXT),
+    ("twp", INT),
+    ("twpdir", TEXT),
+    ("rng", INT),
+    ("rngdir", TEXT),
+    ("sec", TEXT),
+    ("block", TEXT),
+    ("abstract", TEXT),
+    ("survey", TEXT),
+    ("quartering", TEXT),
+    ("lot", TEXT),
+    ("asset_tract_legal", TEXT),
+    ("allocation_factor", SHARE),
+)
+
+OWNER_ADDRESS = _schema(("owner_address_id", ID), ("owner_id", ID))
+
+SETUP_SCHEMAS: dict[str, StructType] = {
+    "company": COMPANY,
+    "provision_bill_to": PROVISION_BILL_TO,
+    "area_geo_basin": AREA_GEO_BASIN,
+    "area_geo_basin_formation": AREA_GEO_BASIN_FORMATION,
+    "area_hierarchy": AREA_HIERARCHY,
+    "area": AREA,
+    "area_team": AREA_TEAM,
+    "area_tract": AREA_TRACT,
+    "asset_tract": ASSET_TRACT,
+    "owner_address": OWNER_ADDRESS,
+}
