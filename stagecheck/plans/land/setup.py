@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stagecheck.functions.verdict import FAIL, norm, text
 from stagecheck.operators import row, table
 from stagecheck.plans.checks import Check, FrameCheck, Pack, RowCheck, Tables
-from stagecheck.plans.land.pack import ASSET, LAND_PACK, OWNER, PROVISION
+from stagecheck.plans.land.pack import ASSET, DOI, LAND_PACK, OWNER, PROVISION
 
 COMPANY = "Company"
 BASIN = "AreaGeoBasin"
@@ -113,6 +113,24 @@ def owner_has_address(t: Tables) -> DataFrame:
     )
 
 
+def company_name_in_company_table(t: Tables) -> DataFrame:
+    """Company interests whose owner name is no code of the company table; a NULL name FAILs."""
+    doi = t["tract_doi"].where(F.col("company_int") == 1).select("agreement_tract_doi_id", "owner_name")
+    message = F.concat(F.lit("unknown company name: "), text("owner_name"))
+    return table.references(
+        doi, "agreement_tract_doi_id", norm("owner_name"), t["company"], norm("company_code"), message,
+    )
+
+
+# With the company table loaded, company names are checked against it instead
+# of the pack's list of company codes.
+COMPANY_NAME_FROM_TABLE = FrameCheck(
+    "doi_company_name_known", DOI, "Company interests name one of the client's company codes",
+    ("tract_doi", "company"), company_name_in_company_table,
+    guidance="codes are those of the company table",
+)
+
+
 def build_setup_checks() -> Pack:
     checks = (
         FrameCheck(
@@ -195,7 +213,13 @@ SETUP_CHECKS = build_setup_checks()
 
 
 def land_pack_for(tables: Iterable[str]) -> Pack:
-    """The land pack plus every setup check whose tables are all among ``tables``."""
+    """The land pack plus every setup check whose tables are all among ``tables``.
+
+    When the company table is among them, the company-name check reads its
+    codes from there rather than from the pack's parameter list.
+    """
     present = set(tables)
+    swap = {COMPANY_NAME_FROM_TABLE.check_id: COMPANY_NAME_FROM_TABLE} if set(COMPANY_NAME_FROM_TABLE.reads) <= present else {}
+    base = [swap.get(c.check_id, c) for c in LAND_PACK]
     extra: list[Check] = [c for c in SETUP_CHECKS if set(c.reads) <= present]
-    return Pack(LAND_PACK.name, (*LAND_PACK.checks, *extra))
+    return Pack(LAND_PACK.name, (*base, *extra))

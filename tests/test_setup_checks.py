@@ -20,7 +20,7 @@ D = Decimal
 
 # Made-up setup rows. NULL keys, repeated keys, orphans, and text differing
 # only in case or trailing blanks are there on purpose.
-COMPANY = [(1, "ACME"), (2, "ACME ")]
+COMPANY = [(1, "brasshorn "), (2, "ACME"), (3, None), (4, "ACME")]
 BASINS = [(1,), (2,), (3,), (None,)]
 FORMATIONS = [(10, 1), (11, 1), (12, 3), (13, None), (14, 99)]
 HIERARCHY = [(1, 1), (2, None), (3, 2)]
@@ -110,6 +110,16 @@ def expected_verdicts(folder) -> Counter:
         out.extend((check_id, rid, status) for rid, status in pairs)
 
     add("company_list_populated", [(None, "PASS")])
+    codes = {_text_key(c) for _, c in COMPANY if c is not None}
+    doi = pq.read_table(f"{folder}/tract_doi.parquet", columns=["agreement_tract_doi_id", "company_int", "owner_name"])
+    add(
+        "doi_company_name_known",
+        [
+            (i, "PASS" if name is not None and _text_key(name) in codes else "FAIL")
+            for i, company, name in zip(*[doi.column(c).to_pylist() for c in doi.column_names])
+            if company == 1
+        ],
+    )
     add("provision_has_bill_to", _has(provisions, bill_to))
     add("basin_list_populated", [(None, "PASS")])
     add("basin_has_formation", _has([b for (b,) in BASINS], [f[1] for f in FORMATIONS]))
@@ -146,7 +156,7 @@ def expected_verdicts(folder) -> Counter:
 
 def test_setup_checks_match_brute_force(spark, setup_folder):
     log = queries.land_qc_log(spark, str(setup_folder))
-    setup_ids = list(SETUP_CHECKS.ids)
+    setup_ids = [*SETUP_CHECKS.ids, "doi_company_name_known"]
     got = Counter(
         (r["check_id"], r["record_id"], r["status"])
         for r in log.where(log.check_id.isin(setup_ids)).select("check_id", "record_id", "status").collect()
@@ -170,6 +180,13 @@ def test_log_and_report_grow_with_present_setup_tables(spark, data_dir, setup_fo
     assert plain.count() == len(LAND_PACK)
 
 
+def test_company_table_replaces_the_code_list():
+    with_table = land_pack_for([*LAND_SCHEMAS, "company"])
+    assert with_table["doi_company_name_known"].reads == ("tract_doi", "company")
+    assert land_pack_for(LAND_SCHEMAS)["doi_company_name_known"] is LAND_PACK["doi_company_name_known"]
+    assert len(with_table) == len(LAND_PACK) + 1
+
+
 def test_setup_check_needs_all_its_tables():
     pack = land_pack_for([*LAND_SCHEMAS, "area", "area_team"])
     extra = set(pack.ids) - set(LAND_PACK.ids)
