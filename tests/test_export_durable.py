@@ -14,6 +14,8 @@ from stagecheck.plans.report import checklist_report
 from stagecheck.plans.suite import audit_log, run_audit
 from stagecheck.operators import row
 
+from planning import plan_text
+
 # Messages with newlines, commas and quotes, made up for the test.
 AWKWARD = ['line one\nline two', 'a, b, "c"', "it's \"quoted\"\n, both"]
 
@@ -74,7 +76,7 @@ def test_stored_log_is_partitioned_by_run_and_status(spark, scratch):
     pack = awkward_pack()
     run = run_audit(things(spark), pack, run_id="r3")
     write_run(run, checklist_report(run.log, pack), scratch)
-    plan = read_log(spark, scratch, "r3").where("status = 'FAIL'")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(read_log(spark, scratch, "r3").where("status = 'FAIL'"))
     assert "PartitionFilters: [isnotnull(run_id" in plan and "status" in plan.split("PartitionFilters:")[1].split("]")[0]
 
 

@@ -11,9 +11,7 @@ from stagecheck.plans.land.pack import LAND_PACK
 from stagecheck.plans.land.queries import land_tables
 from stagecheck.plans.suite import audit_log, fused_rows
 
-
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from planning import plan_text
 
 
 def test_row_checks_of_a_table_share_one_scan(spark, data_dir):
