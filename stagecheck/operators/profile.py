@@ -22,37 +22,53 @@ PROFILE_COLUMNS = ("table_name", "column_name", "rows", "nulls", "distinct_estim
 DEFAULT_RSD = 0.01
 
 
-def profile_table(name: str, df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """One row per column of ``df``: rows, exact nulls and a distinct estimate.
+def column_sketches(df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """Per column position ``_col`` of ``df``: rows, exact nulls and a distinct estimate.
 
     Each row is unpivoted into one ``(column, value hash)`` entry per column
     and aggregated by column, so every group carries a single sketch (a global
     aggregate with one sketch per column would make one very wide buffer).
     The 64-bit hash of a value stands for the value: equal values, text
     compared exactly and decimals by value within their column type, hash
-    alike, and a NULL value has no hash.
+    alike, and a NULL value has no hash. An empty table gives no rows.
     """
-    columns = df.columns
     entries = F.array(
         *[
             F.struct(
                 F.lit(i).alias("_col"),
                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("_h"),
             )
-            for i, c in enumerate(columns)
+            for i, c in enumerate(df.columns)
         ]
     )
-    per_column = df.select(F.inline(entries)).groupBy("_col").agg(
+    return df.select(F.inline(entries)).groupBy("_col").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_h").isNull()).cast("bigint").alias("nulls"),
         F.approx_count_distinct("_h", rsd).cast("double").alias("distinct_estimate"),
     )
-    # The column list has one row per column of the schema; joining the
-    # aggregate onto it keeps every column, also when the table is empty.
-    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_col int, column_name string")
-    joined = F.broadcast(names).join(per_column, "_col", "left")
+
+
+def profile_tables(tables: Mapping[str, DataFrame], rsd: float = DEFAULT_RSD) -> DataFrame:
+    """One row per column of every table: rows, exact nulls and a distinct estimate.
+
+    Each table is aggregated on its own; the column list of all tables, one
+    row per column of the schemas, is built once and the aggregates are joined
+    onto it, which keeps every column, also of an empty table.
+    """
+    if not tables:
+        raise ValueError("no tables to profile")
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame(
+        [(t, i, c) for t, df in tables.items() for i, c in enumerate(df.columns)],
+        "table_name string, _col int, column_name string",
+    )
+    sketches = reduce(
+        lambda a, b: a.unionByName(b),
+        [column_sketches(df, rsd).select(F.lit(t).alias("table_name"), "*") for t, df in tables.items()],
+    )
+    joined = F.broadcast(names).join(sketches, ["table_name", "_col"], "left")
     return joined.select(
-        F.lit(name).alias("table_name"),
+        "table_name",
         "column_name",
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
         F.coalesce("nulls", F.lit(0).cast("bigint")).alias("nulls"),
@@ -60,7 +76,6 @@ def profile_table(name: str, df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFra
     )
 
 
-def profile_tables(tables: Mapping[str, DataFrame], rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Profiles of several tables in one result, in the mapping's order."""
-    frames = [profile_table(name, df, rsd) for name, df in tables.items()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def profile_table(name: str, df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """The profile of one table (see ``profile_tables``)."""
+    return profile_tables({name: df}, rsd)
