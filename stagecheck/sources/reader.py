@@ -11,6 +11,7 @@ audit projects only the declared ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,21 +55,36 @@ def conform(name: str, df: DataFrame, declared: StructType) -> DataFrame:
     return df.select(*[df[f.name] for f in declared.fields])
 
 
-def read_tables(
-    spark: SparkSession,
-    folder: str,
-    names: Iterable[str] | None = None,
-    schemas: Mapping[str, StructType] = LAND_SCHEMAS,
-    fmt: str = "parquet",
-) -> dict[str, DataFrame]:
-    """Read the named tables (all declared ones by default) from ``folder``."""
-    wanted = list(names) if names is not None else list(schemas)
+# Opening a table lists its files and reads a footer on the driver, waiting on
+# storage; this many tables are opened at a time.
+OPEN_THREADS = 8
+
+
+def _open_tables(
+    spark: SparkSession, folder: str, names: list[str], fmt: str, missing_ok: bool
+) -> dict[str, DataFrame | None]:
+    """Open the named tables concurrently; a missing one is None when ``missing_ok``."""
+
+    def open_one(name: str) -> DataFrame | None:
+        try:
+            return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
+        except AnalysisException as e:
+            if missing_ok and e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    if not names:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(OPEN_THREADS, len(names))) as pool:
+        return dict(zip(names, pool.map(open_one, names)))
+
+
+def _declared_frames(opened: Mapping[str, DataFrame], schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+    """Project each table on its declared columns; one error naming every mismatch."""
     frames: dict[str, DataFrame] = {}
     problems: list[str] = []
-    for name in wanted:
+    for name, df in opened.items():
         declared = schemas[name]
-        path = f"{folder.rstrip('/')}/{name}.{fmt}"
-        df = spark.read.format(fmt).load(path)
         issues = schema_problems(name, df.schema, declared)
         if issues:
             problems += issues
@@ -79,6 +95,18 @@ def read_tables(
     return frames
 
 
+def read_tables(
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str] | None = None,
+    schemas: Mapping[str, StructType] = LAND_SCHEMAS,
+    fmt: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Read the named tables (all declared ones by default) from ``folder``."""
+    wanted = list(names) if names is not None else list(schemas)
+    return _declared_frames(_open_tables(spark, folder, wanted, fmt, missing_ok=False), schemas)
+
+
 def read_present_tables(
     spark: SparkSession,
     folder: str,
@@ -91,16 +119,8 @@ def read_present_tables(
     match its declaration stops the read, as in ``read_tables``. Finding out
     costs one listing of the path per table, no data.
     """
-    present = []
-    for name in schemas:
-        try:
-            spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                continue
-            raise
-        present.append(name)
-    return read_tables(spark, folder, present, schemas, fmt) if present else {}
+    opened = _open_tables(spark, folder, list(schemas), fmt, missing_ok=True)
+    return _declared_frames({n: df for n, df in opened.items() if df is not None}, schemas)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
