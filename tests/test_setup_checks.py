@@ -206,3 +206,11 @@ def test_present_setup_table_with_wrong_type_stops_the_read(spark, data_dir, tmp
     spark.createDataFrame([("x", 1)], "area_id string, area_team_id int").write.parquet(str(tmp_path / "area_team.parquet"))
     with pytest.raises(SchemaMismatch, match="area_team"):
         queries.audit_tables(spark, str(tmp_path))
+
+
+def test_setup_verdicts_are_one_per_subject_and_agree_with_messages(spark, setup_folder):
+    log = queries.land_qc_log(spark, str(setup_folder))
+    rows = log.where(log.check_id.isin(list(SETUP_CHECKS.ids))).collect()
+    assert all((r["status"] == "PASS") == (r["message"] == "PASS") for r in rows)
+    subjects = Counter((r["check_id"], r["record_id"]) for r in rows if r["record_id"] is not None)
+    assert max(subjects.values()) == 1
