@@ -29,20 +29,26 @@ from stagecheck.sources.reader import read_present_tables, read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, shared by every executor.
 
-    On a cluster the folder must be one every executor reaches, so it comes
-    from ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting, where driver and executors share one machine, falls back to a
-    new temporary folder.
+    On a cluster it must be set (``spark.checkpoint.dir``). Only a local-mode
+    session without it, where driver and executors share one machine, gets a
+    new temporary folder, which is then also set for ``checkpoint()``.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="stagecheck-")
-    return f"{base.rstrip('/')}/stagecheck/{name}/{uuid.uuid4().hex}"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/stagecheck/{name}/{uuid.uuid4().hex}"
 
 
 def land_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
@@ -259,6 +265,7 @@ def entity_key(kind: str):
 
 def cross_reference_components(spark: SparkSession, folder: str) -> DataFrame:
     """Families of agreements, wells and tracts connected by any chain of links."""
+    checkpoint_folder(spark)
     links = land_tables(spark, folder, ["cross_reference"])["cross_reference"]
     pairs = links.where(F.col("parent_type_code").isNotNull() & F.col("child_type_code").isNotNull()).select(
         entity_key("parent").alias("a"), entity_key("child").alias("b")
