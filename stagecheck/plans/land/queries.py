@@ -9,9 +9,6 @@ open rows, and the export writes and reads back a run).
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,28 +24,7 @@ from stagecheck.plans.review import area_summary, open_items
 from stagecheck.plans.suite import AuditRun, run_audit
 from stagecheck.sources.reader import read_present_tables, read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
-
-
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, shared by every executor.
-
-    On a cluster it must be set (``spark.checkpoint.dir``). Only a local-mode
-    session without it, where driver and executors share one machine, gets a
-    new temporary folder, which is then also set for ``checkpoint()``.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="stagecheck-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder."""
-    return f"{checkpoint_folder(spark).rstrip('/')}/stagecheck/{name}/{uuid.uuid4().hex}"
+from stagecheck.sources.storage import checkpoint_folder, shared_folder
 
 
 def land_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
