@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -12,6 +14,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def portions(texts: list[bytes], most: int = 4 << 20) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``most`` bytes: words of few texts at a time take up memory."""
+    sizes = np.cumsum([0, *map(len, texts)])[:-1] // most
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, the same in every task; forgets all once ``most`` words are held."""
 

@@ -13,6 +13,7 @@ that of one global best-fit-decreasing pass, not of many local ones.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import utf8
+from stagecheck.llm.common import portions, utf8
 from stagecheck.sources.storage import stored
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -40,9 +41,10 @@ class ChunkIds(dict):
 
     ENDING = re.compile(rb"([^.,]*[A-Za-z])([.,]+)")  # a letter and punctuation never share a token
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         vocab = self.tokenizer.get_vocab()
@@ -99,8 +101,7 @@ def pieces_of(text: Column | str, tokenizer: str, capacity: int, end_id: int) ->
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for own in chunk_ids(tokenizer).of(utf8(texts)):
-            ids = own + end
+        for ids in (own + end for some in portions(utf8(texts)) for own in chunk_ids(tokenizer).of(some)):
             out.append([
                 {"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                 for k in range(-(-len(ids) // (4 * capacity)))

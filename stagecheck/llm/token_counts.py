@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import utf8
+from stagecheck.llm.common import portions, utf8
 
 # How the vocabulary's pre-tokenizer splits text.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -145,7 +145,7 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(counter(tokenizer).count(utf8(texts)), pa.int64())
+        return pa.array([n for some in portions(utf8(texts)) for n in counter(tokenizer).count(some)], pa.int64())
 
     return count(text)
 
