@@ -13,80 +13,95 @@ that of one global best-fit-decreasing pass, not of many local ones.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import portions, utf8
+from stagecheck.llm.bpe import MergeTable
 from stagecheck.sources.storage import stored
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 RANK_GROUP = 50_000  # pieces that one task ranks together, about
 
 
-class ChunkIds(dict):
-    """Token ids (little-endian unsigned 32-bit) of text between white space.
+class Encoder:
+    """Token ids of whole texts, under a lower-case vocabulary that drops white space.
 
-    For lower-case vocabularies that drop white space, a text's ids are its
-    chunks' ids one after another. Each chunk is encoded once by the tokenizer
-    and remembered; the memory is emptied once it holds ``most`` chunks.
+    A text's ids are those of its chunks between white space, one after another.
+    A batch's distinct chunks are encoded once: plain words by merging them all
+    in step, everything else by the tokenizer itself.
     """
 
-    ENDING = re.compile(rb"([^.,]*[A-Za-z])([.,]+)")  # a letter and punctuation never share a token
+    # Latin letters that normalization leaves as they are, apart from lower case.
+    PLAIN = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        vocab = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
-
-    def learn(self, chunks: set[bytes]) -> None:
-        parts = {c: (m[1], m[2]) if (m := self.ENDING.fullmatch(c)) else (c,) for c in chunks}
-        new = {p: p.decode() for own in parts.values() for p in own if p not in self}
-        words = [p for p, string in new.items() if string.isalpha()]
-        for i in range(0, len(words), 1000):
-            self.learn_words(words[i : i + 1000])
-        self.learn_each([p for p, string in new.items() if not string.isalpha()])
-        self.update({c: b"".join(map(self.__getitem__, own)) for c, own in parts.items() if len(own) > 1})
-
-    def learn_words(self, words: list[bytes]) -> None:
-        """Encode words as one text, which is faster, and cut its ids after each word's end."""
-        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):  # some letters fall apart into several words once normalized
-            return self.learn_each(words)
-        whole = ids.tobytes()
-        self.update(zip(words, [whole[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
-
-    def learn_each(self, chunks: list[bytes]) -> None:
-        for i in range(0, len(chunks), 10_000):
-            some = chunks[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([c.decode() for c in some], add_special_tokens=False)
-            self.update(zip(some, [np.array(e.ids, "<u4").tobytes() for e in encoded]))
-
-    def of(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        wanted = set().union(*split)
-        if len(self) > self.most:
-            self.clear()
-        self.learn(wanted - self.keys())
-        return [b"".join(map(self.__getitem__, own)) for own in split]
+        with open(path, encoding="utf-8") as f:
+            self.merges = MergeTable(json.load(f)["model"])
+        self.others: dict[str, np.ndarray] = {}
+
+    def plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of plain words in lower case, and how many each word has."""
+        _, offsets, data = words.buffers()
+        ends = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64) if len(words) else np.zeros(1, np.int64)
+        raw = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        ids, word = self.merges.tokens(raw, np.diff(ends))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def other(self, chunks: list[str]) -> list[np.ndarray]:
+        new = [c for c in chunks if c not in self.others]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        if len(self.others) > self.most:
+            known = {c: self.others[c] for c in chunks if c in self.others}
+            self.others = known
+        self.others.update(zip(new, [np.array(e.ids, np.int64) for e in encoded]))
+        return [self.others[c] for c in chunks]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids. NULL and empty texts have none."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        chunks = coded.dictionary
+        bare = pc.ascii_rtrim(chunks, characters=".,")  # behind a plain word, these never share a token with it
+        is_plain = pc.match_substring_regex(bare, self.PLAIN)
+        words = pc.utf8_lower(bare.filter(is_plain)).dictionary_encode()
+        ended = pc.extract_regex(chunks.filter(is_plain), "(?P<ending>[.,]*)$").field("ending").dictionary_encode()
+        rest = chunks.filter(pc.invert(is_plain))
+
+        # Parts: the words, then the endings, then everything else. A chunk is two of them; the last part is empty.
+        ids, sizes = self.plain(words.dictionary)
+        others = self.other(ended.dictionary.to_pylist() + rest.to_pylist())
+        values = np.concatenate([ids, *others]).astype("<u4")
+        sizes = np.r_[sizes, np.fromiter(map(len, others), np.int64, len(others)), 0]
+        starts = np.cumsum(sizes) - sizes
+        parts, flag = np.full((len(chunks), 2), len(sizes) - 1), np.asarray(is_plain)
+        parts[flag, 0] = np.asarray(words.indices)
+        parts[flag, 1] = len(words.dictionary) + np.asarray(ended.indices)
+        parts[~flag, 0] = len(words.dictionary) + len(ended.dictionary) + np.arange(len(rest))
+
+        ends, indices = np.asarray(split.offsets) - split.offsets[0].as_py(), np.asarray(coded.indices)
+        for a, b in zip(ends, ends[1:]):
+            own = parts[indices[a:b]].ravel()
+            n = sizes[own]
+            yield values[np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)]
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(path: str) -> ChunkIds:
-    return ChunkIds(path)
+def encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def pieces_of(text: Column | str, tokenizer: str, capacity: int, end_id: int) -> Column:
@@ -101,7 +116,7 @@ def pieces_of(text: Column | str, tokenizer: str, capacity: int, end_id: int) ->
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in (own + end for some in portions(utf8(texts)) for own in chunk_ids(tokenizer).of(some)):
+        for ids in (own.tobytes() + end for own in encoder(tokenizer).encode(texts)):
             out.append([
                 {"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                 for k in range(-(-len(ids) // (4 * capacity)))

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagecheck.llm.bpe import MergeTable
 from stagecheck.llm.common import portions, utf8
 
 # How the vocabulary's pre-tokenizer splits text.
@@ -28,14 +29,6 @@ SINGLE_SPACES = re.compile(r"(?<=\S) (?=\S)")
 # White space other than line breaks, or next to a space: bytes that plain splitting at spaces would get wrong.
 UNPLAIN = (b"  ", b"\n ", b" \n", b"\t", b"\r", b"\x0b", b"\x0c", b"\x1c", b"\x1d", b"\x1e", b"\x1f", b"\xc2\x85", b"\xc2\xa0",
            b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
-NEVER = np.iinfo(np.int64).max
-
-
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
 class TokenCounter:
@@ -48,60 +41,16 @@ class TokenCounter:
     def __init__(self, path: str, most: int = 600_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        model, split = spec["model"], spec["pre_tokenizer"]
-        if spec["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or model["type"] != "BPE":
-            raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        vocab, pairs = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        if len({a + b for a, b in pairs}) < len(pairs):
-            raise ValueError(f"{path} makes one token by several merges")
-        self.symbol = np.array([vocab[c] for c in byte_symbols()], np.int64)
-        self.size = max(vocab.values()) + 1
-        keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], np.int64)
-        self.rank = np.argsort(keys)
-        self.keys = keys[self.rank]
-        self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        split = spec["pre_tokenizer"]
+        if spec["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"]:
+            raise ValueError(f"{path} is not a plain byte-level vocabulary")
+        self.merges = MergeTable(spec["model"])
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.unplain = (*UNPLAIN, *(s.encode() for s in special))
         self.most = most
         self.opening: dict[bytes, int] = {}  # chunks that begin a text
         self.spaced: dict[bytes, int] = {}  # chunks after a space, which is theirs but not in the key
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.rank[at], NEVER)
-
-    def merge(self, words: list[bytes]) -> np.ndarray:
-        """The number of tokens of each non-empty pre-token."""
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        owner = np.repeat(np.arange(len(words)), counts)
-        symbols = self.symbol[np.frombuffer(b"".join(words), np.uint8)]
-        rank = np.full(len(symbols), NEVER)  # of each symbol with the next one of its word
-        inner = np.flatnonzero(owner[1:] == owner[:-1])
-        rank[inner] = self.ranks(symbols[inner], symbols[inner + 1])
-        while len(symbols):
-            begins = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.r_[begins, len(owner)]))
-            hit = np.flatnonzero((rank == best) & (best < NEVER))
-            # In a run like "aaaa" pairs overlap: from the left, every other one merges.
-            order = np.arange(len(hit))
-            run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, order, 0))
-            hit = hit[(order - run) % 2 == 0]
-            symbols[hit] = self.merged[rank[hit]]
-            np.subtract.at(counts, owner[hit], 1)
-            stays, changed = best < NEVER, np.zeros(len(symbols), bool)
-            stays[hit + 1] = False
-            changed[hit] = True
-            symbols, owner, rank, changed = symbols[stays], owner[stays], rank[stays], np.flatnonzero(changed[stays])
-            near = np.zeros(len(symbols), bool)  # a changed symbol's pairs: with its next and its previous one
-            near[changed] = near[changed - (changed > 0)] = True
-            again = np.flatnonzero(near)
-            rank[again] = NEVER
-            again = again[again + 1 < len(owner)]
-            again = again[owner[again] == owner[again + 1]]
-            rank[again] = self.ranks(symbols[again], symbols[again + 1])
-        return counts
-
     def remember(self, counts: dict[bytes, int], chunks: set[bytes], space: str) -> None:
         """Add the token counts of chunks that ``counts`` lacks."""
         if len(counts) > self.most:  # before the batch at hand is looked up, so all of it is held afterwards
@@ -111,10 +60,10 @@ class TokenCounter:
             some = new[i : i + 50_000]
             strings = [c.decode() for c in some]
             parts = [[space + c] if c.isalpha() else PRE_TOKENS.findall(space + c) for c in strings]
-            each = self.merge([p.encode() for own in parts for p in own])
-            ends = np.cumsum([0, *map(len, parts)])
-            totals = np.r_[0, np.cumsum(each)][ends]
-            counts.update(zip(some, np.diff(totals).tolist()))
+            chunk = np.repeat(np.arange(len(some)), list(map(len, parts)))
+            raw = [p.encode() for own in parts for p in own]
+            _, pre_token = self.merges.tokens(np.frombuffer(b"".join(raw), np.uint8), np.fromiter(map(len, raw), np.int64, len(raw)))
+            counts.update(zip(some, np.bincount(chunk[pre_token], minlength=len(some)).tolist()))
 
     def chunked(self, text: bytes) -> tuple[int, list[bytes], list[bytes]]:
         """Special tokens in a text, the chunks that begin it or follow one of them, and those after a space."""
