@@ -12,10 +12,12 @@ Three things keep the join small however common a text is:
 - Equal sets are joined first and take part once.
 - Two sets with enough matches must meet under one of each set's rarest values,
   so each is posted only under that prefix, and long lists are skipped.
-- A list's members are first compared with one of them. What is then known to be
-  linked needs no further comparison, so a family of thousands of near copies
-  costs thousands of comparisons and not millions. The rest of each list is
-  compared in blocks of bounded size.
+- Every set is first compared with the smallest member of the longest lists it
+  is in. What is then known to be linked, directly or through others, needs no
+  further comparison, so a family of thousands of near copies costs thousands of
+  comparisons and not millions. Only members of different families that share a
+  list are compared after that, in blocks of bounded size, and a pair leaves the
+  join only if their sketches of ``SKETCH`` collision bits agree well enough.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from stagecheck.sources.storage import checkpoint_folder, stored
 
 COORDINATES = 32
 MATCHES = 16  # a pair at similarity 0.8 has fewer with a probability of about 1 in 20,000
+COMMON = 4  # of a class's most common values, the lists whose smallest member it is compared with first
+SKETCH = 1024  # bits; each is equal for two sets with a probability of half of 1 + their similarity
 BLOCK = 500  # members of one list that meet in one group, about
 WORDS = WordHashes()
 
@@ -82,8 +86,35 @@ def similar(a: Column, b: Column, size: int, percent: int) -> Column:
     return compare(a, b)
 
 
-def prefixes(classes: DataFrame) -> DataFrame:
-    """Each class's ``posts`` that others share, and the rarest of them, its ``prefix``.
+def sketch(own: np.ndarray) -> list[int]:
+    """One bit of the smallest value of each of ``SKETCH`` hashes over a set, packed into 64-bit integers."""
+    random = np.random.default_rng(1024)
+    factors = random.integers(0, 2**31, SKETCH, np.uint32) * np.uint32(2) + np.uint32(1)
+    masks = random.integers(0, 2**32, SKETCH, np.uint32)
+    low = np.full(SKETCH, 2**32 - 1, np.uint32)
+    short = (own >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(short), 1024):
+        low = np.minimum(low, ((short[i : i + 1024] ^ masks[:, None]) * factors[:, None]).min(axis=1))
+    return np.packbits((low * np.uint32(2654435769)) >> np.uint32(31)).view(np.int64).tolist()
+
+
+def sketches(text: Column, size: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch(shingles(t, size)) for t in utf8(texts)], pa.list_(pa.int64()))
+
+    return describe(text)
+
+
+def close(percent: int) -> Column:
+    """Sketches ``a_bits`` and ``b_bits`` differ no more than those of similar sets; 1 in 300,000 of these would."""
+    differing = (1 - percent / 100) / 2
+    most = SKETCH * differing + 4.5 * (SKETCH * differing * (1 - differing)) ** 0.5
+    return sum((F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0)) <= int(most)
+
+
+def shared_posts(classes: DataFrame) -> DataFrame:
+    """Each class's ``prefix``, the rarest values that others share with it, and its ``common`` ones.
 
     A value that no other class has cannot match. Of the m others, any
     ``MATCHES`` include one of the m - MATCHES + 1 rarest. Classes with fewer
@@ -96,15 +127,11 @@ def prefixes(classes: DataFrame) -> DataFrame:
     ranked = shared.groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("own"))
     enough = ranked.where(F.size("own") >= MATCHES)
     return enough.select(
-        "class_id", F.col("own.post").alias("posts"), F.slice("own.post", F.lit(1), F.size("own") - (MATCHES - 1)).alias("prefix")
+        "class_id", F.slice("own.post", F.lit(1), F.size("own") - (MATCHES - 1)).alias("prefix"),
+        F.slice("own.post", -COMMON, COMMON).alias("common"),
     )
 
 
-def matching(pairs: DataFrame) -> Column:
-    """Enough common values, and sizes that allow the similarity."""
-    return F.size(F.array_intersect("a_posts", "b_posts")) >= MATCHES
-
-
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
     own = texts.select(F.col("class_id").alias("a"), F.col("text").alias("a_text"))
@@ -113,47 +140,46 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.where(similar(F.col("a_text"), F.col("b_text"), size, percent)).select("a", "b")
 
 
-def links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect every pair of similar classes, directly or through others."""
-    posted = stored(prefixes(classes), "near-duplicate-posts")
-    texts = stored(texts.join(posted.select("class_id"), "class_id"), "near-duplicate-texts")
-    lists = posted.select("class_id", F.explode("prefix").alias("post"))
-    own = posted.select(F.col("class_id").alias("a"), F.col("posts").alias("a_posts"))
-    other = posted.select(F.col("class_id").alias("b"), F.col("posts").alias("b_posts"))
+def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``class_id, component_id`` for every class that is linked with another one."""
+    posted = stored(shared_posts(classes), "near-duplicate-posts")
+    texts = stored(texts.join(posted.select("class_id"), "class_id").withColumn("bits", sketches(F.col("text"), size)), "near-duplicate-texts")
+    bits = texts.select("class_id", "bits").dropDuplicates(["class_id"])
 
-    # First everyone with the smallest member of each list.
+    # First everyone with the smallest member of its longest lists.
+    lists = posted.select("class_id", F.explode("common").alias("post"))
     smallest = lists.groupBy(F.bitwise_not("post").alias("_not")).agg(F.min("class_id").alias("b"), F.count(F.lit(1)).alias("n"))
-    heads = smallest.where("n > 1").select(F.bitwise_not("_not").alias("post"), "b", "n")
+    heads = smallest.where("n > 1").select(F.bitwise_not("_not").alias("post"), "b")
     pairs = lists.join(heads, "post").where("class_id > b").select(F.col("class_id").alias("a"), "b").distinct()
-    near = pairs.join(own, "a").join(other, "b").where(matching(pairs)).select("a", "b")
-    first = stored(confirmed(near, texts, size, percent), "near-duplicate-links")
+    near = pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b").where(close(percent)).select("a", "b")
+    linked = stored(components(confirmed(near, texts, size, percent), "a", "b").select(F.col("node").alias("class_id"), F.col("component_id").alias("family")), "near-duplicate-families")
 
     # Then, in lists that hold more than one family, members of different families with each other.
-    family = first.groupBy(F.col("a").alias("class_id")).agg(F.min("b").alias("family"))
-    members = posted.join(family, "class_id", "left").select(
-        "class_id", F.coalesce("family", "class_id").alias("family"), "posts", F.explode("prefix").alias("post")
+    members = posted.join(linked, "class_id", "left").select(
+        "class_id", F.coalesce("family", "class_id").alias("family"), F.explode("prefix").alias("post")
     )
-    mixed_lists = (
+    several = (
         members.groupBy(F.bitwise_not("post").alias("_not"))
-        .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count(F.lit(1)).alias("n"), F.min("class_id").alias("head"))
+        .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count(F.lit(1)).alias("n"))
         .where("low < high")
-        .select(F.bitwise_not("_not").alias("post"), F.expr(f"int(n div {BLOCK}) + 1").alias("blocks"), "head")
-    )
-    open_members = members.join(mixed_lists, "post").where(F.col("class_id") != F.col("head"))
-    left = open_members.select(
-        "post", F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("posts").alias("a_posts"),
-        F.pmod(F.xxhash64("class_id"), "blocks").cast("int").alias("block"),
+        .select(F.bitwise_not("_not").alias("post"), F.expr(f"int(n div {BLOCK}) + 1").alias("blocks"))
     )
-    right = open_members.select(
-        "post", F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("posts").alias("b_posts"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    unsettled = stored(members.join(several, "post").join(bits, "class_id"), "near-duplicate-lists")
+    left = unsettled.select(
+        "post", F.pmod(F.xxhash64("class_id"), "blocks").cast("int").alias("block"),
+        F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("bits").alias("a_bits"),
     )
-    condition = (
-        (left["post"] == right["post"]) & (left["block"] == right["block"]) & (F.col("a") > F.col("b"))
-        & (F.col("a_family") != F.col("b_family")) & matching(left)
+    right = unsettled.select(
+        "post", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("bits").alias("b_bits"),
     )
-    rest = left.join(right, condition).select("a", "b").distinct()
-    return first.union(confirmed(rest, texts, size, percent))
+    across = left.join(right, ["post", "block"]).where((F.col("a") > F.col("b")) & (F.col("a_family") != F.col("b_family")) & close(percent))
+    rest = confirmed(across.select("a", "b").distinct(), texts, size, percent)
+    family = lambda end: members.select(F.col("class_id").alias(end), F.col("family").alias(f"{end}_family")).distinct()
+    joined = components(rest.join(family("a"), "a").join(family("b"), "b"), "a_family", "b_family")
+    merged = joined.select(F.col("node").alias("family"), "component_id")
+    every = members.select("class_id", "family").distinct()
+    return every.join(merged, "family", "left").select("class_id", F.coalesce("component_id", "family").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,8 +202,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
         .agg(F.min("doc_id").alias("class_id"), F.min("posts").alias("posts"))
     )
     class_ids = classes.select(F.col("set_id").alias("_set"), "class_id")
-    found = links(classes, texts.select(F.col("doc_id").alias("class_id"), "text"), size, percent)
-    groups = components(found, "a", "b").select(F.col("node").alias("class_id"), "component_id")
+    groups = families(classes, texts.select(F.col("doc_id").alias("class_id"), "text"), size, percent)
     of_set = class_ids.join(groups, "class_id", "left").select(F.substring("_set", 1, 16).alias("set_id"), F.coalesce("component_id", "class_id").alias("component_id"))
     joined = sets.join(of_set, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
