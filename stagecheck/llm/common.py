@@ -6,7 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+
+# ASCII white space, between which words stand.
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+# A random odd factor per byte, none for white space, and powers of another one.
+BYTES = np.where(SPACES, np.uint64(0), np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1))
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -21,21 +26,25 @@ def portions(texts: list[bytes], most: int = 4 << 20) -> Iterator[list[bytes]]:
     return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, the same in every task; forgets all once ``most`` words are held."""
+def powers(n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, BASE))
+
 
-    def __init__(self, most: int = 500_000):
-        super().__init__()
-        self.most = most
+POWERS = powers(256)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, the same in every task, and the bytes at which words begin and end."""
+    raw = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACES[raw], [True]))))
+    first, last = edges[::2], edges[1::2]
+    if not len(first):
+        return np.empty(0, np.uint64), first, last
+    steps = np.diff(np.append(first, len(raw)))  # from word to word
+    place = np.arange(first[0], len(raw)) - np.repeat(first, steps)
+    factors = POWERS if steps.max() <= len(POWERS) else powers(int(steps.max()))
+    sums = np.add.reduceat(BYTES[raw[first[0] :]] * factors[place], first - first[0])
+    return mixed(sums + (last - first).astype(np.uint64)), first, last
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -44,18 +53,24 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def folded(columns: list[np.ndarray]) -> np.ndarray:
-    """One hash per row of several columns, which depends on their order."""
-    h = columns[0]
-    for column in columns[1:]:
-        h = mixed(h) + column
-    return mixed(h)
+def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash per pair, which depends on its order."""
+    return mixed(a * BASE + b)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """One hash per window of ``size`` consecutive words; fewer words than that give none."""
-    n = max(len(words) - size + 1, 0)
-    return folded([words[i : i + n] for i in range(size)])
+    """One hash per window of ``size`` consecutive words; fewer words than that give none.
+
+    Windows double in width, and the last step pairs two that overlap.
+    """
+    if len(words) < size:
+        return np.empty(0, np.uint64)
+    width = 1
+    while 2 * width <= size:
+        words = paired(words[:-width], words[width:])
+        width *= 2
+    rest = size - width
+    return paired(words[: len(words) - rest], words[rest:]) if rest else mixed(words)
 
 
 def covered(n: int, starts: np.ndarray, size: int) -> np.ndarray:

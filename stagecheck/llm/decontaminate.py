@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import folded, utf8, window_hashes
+from stagecheck.llm.common import utf8, window_hashes
 from stagecheck.sources.storage import stored
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # of text in lower case: letters, digits, all beyond ASCII
@@ -31,18 +31,18 @@ class BenchmarkWindows:
     def __init__(self, items: list[tuple[str | None, bytes]], size: int):
         self.codes: dict[bytes, int] = {}
         self.items = [item for item, _ in items]
-        found: dict[int, list[tuple[np.ndarray, int]]] = {}
+        found: dict[int, list[tuple[np.ndarray, np.ndarray, int]]] = {}
         for k, (_, text) in enumerate(items):
             words = [self.codes.setdefault(w, len(self.codes) + 1) for w in WORD.findall(text.lower())]
             if words:
                 own = np.array(words, np.uint64)
                 length = min(size, len(own))
-                found.setdefault(length, []).append((np.lib.stride_tricks.sliding_window_view(own, length), k))
+                found.setdefault(length, []).append((np.lib.stride_tricks.sliding_window_view(own, length), window_hashes(own, length), k))
         self.tables = {}
         for length, parts in found.items():
-            windows = np.concatenate([w for w, _ in parts])
-            owner = np.concatenate([np.full(len(w), k) for w, k in parts])
-            hashes = folded(list(windows.T))
+            windows = np.concatenate([w for w, _, _ in parts])
+            owner = np.concatenate([np.full(len(w), k) for w, _, k in parts])
+            hashes = np.concatenate([h for _, h, _ in parts])
             order = np.argsort(hashes, kind="stable")
             self.tables[length] = hashes[order], windows[order], owner[order]
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import WordHashes, utf8, window_hashes
+from stagecheck.llm.common import hashed_words, utf8, window_hashes
 from stagecheck.operators.links import components
 from stagecheck.sources.storage import checkpoint_folder, stored
 
@@ -38,12 +38,11 @@ MATCHES = 16  # a pair at similarity 0.8 has fewer with a probability of about 1
 COMMON = 4  # of a class's most common values, the lists whose smallest member it is compared with first
 SKETCH = 1024  # bits; each is equal for two sets with a probability of half of 1 + their similarity
 BLOCK = 500  # members of one list that meet in one group, about
-WORDS = WordHashes()
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
     """Hashes of a text's distinct shingles; a shorter text is one shingle, one without words has none."""
-    words = WORDS.of(text.lower().split())
+    words, _, _ = hashed_words(text.lower())
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 

@@ -9,16 +9,14 @@ batch walks down all trees level by level.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import covered, utf8, window_hashes
+from stagecheck.llm.common import covered, hashed_words, utf8, window_hashes
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -33,12 +31,10 @@ TRAINING_ROWS = 20_000
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    words, _, _ = hashed_words(text)
     bare = text.translate(None, SPACES)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    codes = defaultdict(count().__next__)
-    own = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    windows = window_hashes(own, 3)
+    windows = window_hashes(words, 3)
     _, at, times = np.unique(windows, return_inverse=True, return_counts=True)
     repeated = covered(len(words), np.flatnonzero(times[at] > 1), 3)
     without = lambda drop: len(bare) - len(bare.translate(None, drop))

@@ -30,12 +30,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.llm.common import WordHashes, folded, mixed, utf8, window_hashes
+from stagecheck.llm.common import hashed_words, mixed, paired, utf8, window_hashes
 
 ANCHOR = 4  # words in an anchor
 SHARD_CHARS = 6_000_000
 SLICE_BYTES = 8 << 20
-WORDS = WordHashes()
 SPANS = "doc long, copy long, start int, end int"
 
 
@@ -139,18 +138,17 @@ def segments(ids: np.ndarray, copies: np.ndarray, texts: list[bytes], size: int,
     """Cut texts into segments and pack them by shard: segments' origins, their words, and spans known to repeat."""
     rows, pieces, keys, marks = [], [], [], []
     for k, text in enumerate(texts):
-        words = text.split()
-        if len(words) < size:
+        own, first, last = hashed_words(text)
+        if len(first) < size:
             continue
-        own = WORDS.of(words)
         anchors = sliding_min(window_hashes(own, ANCHOR), size - ANCHOR + 1)
         begins = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
         ends = np.r_[begins[1:], len(anchors)] + size - 1
         sums = np.r_[np.uint64(0), np.cumsum(mixed(window_hashes(own, size)))]
-        marks.append(folded([sums[ends - size + 1] - sums[begins], (ends - begins).astype(np.uint64)]))
+        marks.append(paired(sums[ends - size + 1] - sums[begins], (ends - begins).astype(np.uint64)))
         rows.append(np.column_stack([np.full(len(begins), k), begins, ends]))
         keys.append(anchors[begins])
-        pieces += [b" ".join(words[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
+        pieces += [text[a:b] for a, b in zip(first[begins].tolist(), last[ends - 1].tolist())]
     if not rows:
         return
     doc, start, end = np.concatenate(rows).T
@@ -164,14 +162,13 @@ def segments(ids: np.ndarray, copies: np.ndarray, texts: list[bytes], size: int,
     pack = zstandard.ZstdCompressor(3).compress
     for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(shard[order])) + 1):
         sent, known = order[own[~same[own]]], order[own[same[own] & ~itself[own]]]
-        yield int(shard[order[own[0]]]), table[sent].tobytes(), pack(b"\n".join([pieces[i] for i in sent])), table[known].tobytes()
+        yield int(shard[order[own[0]]]), table[sent].tobytes(), pack(b" ".join([pieces[i] for i in sent])), table[known].tobytes()
 
 
 def repeats(origins: np.ndarray, texts: list[bytes], size: int) -> np.ndarray:
-    """Spans (doc, copy, start, end) of a shard's windows that also start earlier."""
-    words = [t.split(b" ") for t in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = WORDS.of([w for own in words for w in own])
+    """Spans (doc, copy, start, end) of a shard's windows that also start earlier. ``texts``: all segments' words in order."""
+    lengths = origins[:, 3] - origins[:, 2]
+    hashes = np.concatenate([hashed_words(t)[0] for t in texts])
     begins = np.cumsum(np.r_[0, lengths[:-1]])
     windows = window_hashes(hashes, size)
     segment = np.repeat(np.arange(len(lengths)), lengths)[: len(windows)]
@@ -220,7 +217,7 @@ def repeated_spans(docs: DataFrame, size: int, shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         table = lambda name: np.concatenate([np.frombuffer(x, np.int64) for x in shard.column(name).to_pylist()]).reshape(-1, 4)
         unpack = zstandard.ZstdDecompressor().decompress
-        texts = [t for x in shard.column("words").to_pylist() for t in unpack(x).split(b"\n")]
+        texts = [unpack(x) for x in shard.column("words").to_pylist()]
         found = np.concatenate([table("known"), repeats(table("origins"), texts, size)])
         return pa.table({"doc": found[:, 0], "copy": found[:, 1], "start": found[:, 2].astype(np.int32), "end": found[:, 3].astype(np.int32)})
 
