@@ -36,7 +36,7 @@ from stagecheck.sources.storage import checkpoint_folder, stored
 COORDINATES = 32
 MATCHES = 16  # a pair at similarity 0.8 has fewer with a probability of about 1 in 20,000
 COMMON = 4  # of a class's most common values, the lists whose smallest member it is compared with first
-SKETCH = 1024  # bits; each is equal for two sets with a probability of half of 1 + their similarity
+SKETCH = 2048  # bits; each is equal for two sets with a probability of half of 1 + their similarity
 BLOCK = 500  # members of one list that meet in one group, about
 
 
@@ -87,7 +87,7 @@ def similar(a: Column, b: Column, size: int, percent: int) -> Column:
 
 def sketch(own: np.ndarray) -> list[int]:
     """One bit of the smallest value of each of ``SKETCH`` hashes over a set, packed into 64-bit integers."""
-    random = np.random.default_rng(1024)
+    random = np.random.default_rng(2048)
     factors = random.integers(0, 2**31, SKETCH, np.uint32) * np.uint32(2) + np.uint32(1)
     masks = random.integers(0, 2**32, SKETCH, np.uint32)
     low = np.full(SKETCH, 2**32 - 1, np.uint32)
@@ -106,9 +106,9 @@ def sketches(text: Column, size: int) -> Column:
 
 
 def close(percent: int) -> Column:
-    """Sketches ``a_bits`` and ``b_bits`` differ no more than those of similar sets; 1 in 300,000 of these would."""
+    """Sketches ``a_bits`` and ``b_bits`` differ no more than those of similar sets; 1 in 30,000 of these would."""
     differing = (1 - percent / 100) / 2
-    most = SKETCH * differing + 4.5 * (SKETCH * differing * (1 - differing)) ** 0.5
+    most = SKETCH * differing + 4 * (SKETCH * differing * (1 - differing)) ** 0.5
     return sum((F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0)) <= int(most)
 
 
@@ -155,7 +155,7 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 
     # Then, in lists that hold more than one family, members of different families with each other.
     members = posted.join(linked, "class_id", "left").select(
-        "class_id", F.coalesce("family", "class_id").alias("family"), F.explode("prefix").alias("post")
+        "class_id", F.coalesce("family", "class_id").alias("family"), "prefix", F.explode("prefix").alias("post")
     )
     several = (
         members.groupBy(F.bitwise_not("post").alias("_not"))
@@ -166,13 +166,16 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     unsettled = stored(members.join(several, "post").join(bits, "class_id"), "near-duplicate-lists")
     left = unsettled.select(
         "post", F.pmod(F.xxhash64("class_id"), "blocks").cast("int").alias("block"),
-        F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("bits").alias("a_bits"),
+        F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("bits").alias("a_bits"), F.col("prefix").alias("a_prefix"),
     )
     right = unsettled.select(
         "post", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("bits").alias("b_bits"),
+        F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("bits").alias("b_bits"), F.col("prefix").alias("b_prefix"),
     )
-    across = left.join(right, ["post", "block"]).where((F.col("a") > F.col("b")) & (F.col("a_family") != F.col("b_family")) & close(percent))
+    # A pair that meets in several lists leaves the join from one of them.
+    once = F.array_min(F.array_intersect("a_prefix", "b_prefix")) == F.col("post")
+    other_family = (F.col("a") > F.col("b")) & (F.col("a_family") != F.col("b_family"))
+    across = left.join(right, ["post", "block"]).where(other_family & close(percent) & once)
     rest = confirmed(across.select("a", "b").distinct(), texts, size, percent)
     family = lambda end: members.select(F.col("class_id").alias(end), F.col("family").alias(f"{end}_family")).distinct()
     joined = components(rest.join(family("a"), "a").join(family("b"), "b"), "a_family", "b_family")
