@@ -52,9 +52,9 @@ def mark_matches(
     right = (
         other.select(*[k.alias(n) for k, n in zip(other_keys, names)])
         .where(~any_of(F.col(n).isNull() for n in names))
-        .select(lookup_key([F.col(n) for n in names]).alias("_rk"))
         .distinct()
-        .withColumn(HIT, F.lit(True))
+        # The join key is built after the distinct, so the join shuffles both sides anew and Spark can split a hot key.
+        .select(lookup_key([F.col(n) for n in names]).alias("_rk"), F.lit(True).alias(HIT))
     )
     hash_of = row_hash if row_hash is not None else F.struct(*[F.col(c) for c in df.columns])
     left = df.select("*", probe_key(list(keys), hash_of).alias("_lk"))

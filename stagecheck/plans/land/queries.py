@@ -22,7 +22,7 @@ from stagecheck.plans.land.setup import land_pack_for
 from stagecheck.plans.report import REPORT_COLUMNS, checklist_report
 from stagecheck.plans.review import area_summary, open_items
 from stagecheck.plans.suite import AuditRun, run_audit
-from stagecheck.sources.reader import read_present_tables, read_tables
+from stagecheck.sources.reader import read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
 from stagecheck.sources.storage import checkpoint_folder, shared_folder
 
@@ -37,16 +37,15 @@ def check_frame(spark: SparkSession, folder: str, check_id: str) -> DataFrame:
     return check.frame(land_tables(spark, folder, check.reads))
 
 
-def audit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The land tables, which must all be there, and whichever setup tables are."""
-    tables = land_tables(spark, folder)
-    tables.update(read_present_tables(spark, folder, SETUP_SCHEMAS))
-    return tables
+def audit_tables(spark: SparkSession, folder: str, setup: bool = False) -> dict[str, DataFrame]:
+    """The land tables, and with ``setup`` the client's setup tables. All of them must be there."""
+    schemas = LAND_SCHEMAS | SETUP_SCHEMAS if setup else LAND_SCHEMAS
+    return read_tables(spark, folder, schemas=schemas)
 
 
-def land_run(spark: SparkSession, folder: str) -> AuditRun:
-    """One run of the land pack, with the setup checks whose tables are in the folder."""
-    tables = audit_tables(spark, folder)
+def land_run(spark: SparkSession, folder: str, setup: bool = False) -> AuditRun:
+    """One run of the land pack, with the setup checks where the caller asks for them."""
+    tables = audit_tables(spark, folder, setup)
     return run_audit(tables, land_pack_for(tables))
 
 
@@ -194,14 +193,14 @@ def document_review_reminder(spark: SparkSession, folder: str) -> DataFrame:
     return check_frame(spark, folder, "document_review_reminder")
 
 
-def land_qc_log(spark: SparkSession, folder: str) -> DataFrame:
+def land_qc_log(spark: SparkSession, folder: str, setup: bool = False) -> DataFrame:
     """Every check of the pack over the tables: the audit log."""
-    return land_run(spark, folder).verdicts
+    return land_run(spark, folder, setup).verdicts
 
 
-def land_qc_report(spark: SparkSession, folder: str) -> DataFrame:
+def land_qc_report(spark: SparkSession, folder: str, setup: bool = False) -> DataFrame:
     """The reviewer's checklist, one row per check of the pack."""
-    run = land_run(spark, folder)
+    run = land_run(spark, folder, setup)
     return checklist_report(run.log, run.pack).select(*REPORT_COLUMNS)
 
 

@@ -155,7 +155,7 @@ def expected_verdicts(folder) -> Counter:
 
 
 def test_setup_checks_match_brute_force(spark, setup_folder):
-    log = queries.land_qc_log(spark, str(setup_folder))
+    log = queries.land_qc_log(spark, str(setup_folder), setup=True)
     setup_ids = [*SETUP_CHECKS.ids, "doi_company_name_known"]
     got = Counter(
         (r["check_id"], r["record_id"], r["status"])
@@ -166,7 +166,7 @@ def test_setup_checks_match_brute_force(spark, setup_folder):
 
 
 def test_duplicate_well_tracts_fold_case_blanks_and_nulls(spark, setup_folder):
-    frame = SETUP_CHECKS["asset_tract_duplicates"].frame(queries.audit_tables(spark, str(setup_folder)))
+    frame = SETUP_CHECKS["asset_tract_duplicates"].frame(queries.audit_tables(spark, str(setup_folder), setup=True))
     rows = {r["record_id"]: (r["rows"], r["status"]) for r in frame.collect()}
     assert rows[1] == (2, "FAIL")  # twp NULL and 0, case and trailing blanks fold together
     assert rows[4] == (2, "FAIL")  # NULL well, NULL state and text as ''
@@ -174,9 +174,9 @@ def test_duplicate_well_tracts_fold_case_blanks_and_nulls(spark, setup_folder):
 
 
 def test_log_and_report_grow_with_present_setup_tables(spark, data_dir, setup_folder):
-    full = queries.land_qc_report(spark, str(setup_folder))
+    full = queries.land_qc_report(spark, str(setup_folder), setup=True)
     assert full.count() == len(LAND_PACK) + len(SETUP_CHECKS)
-    plain = queries.land_qc_report(spark, str(data_dir / "sf0.001"))
+    plain = queries.land_qc_report(spark, str(setup_folder))  # not asked for: the tables change nothing
     assert plain.count() == len(LAND_PACK)
 
 
@@ -194,7 +194,7 @@ def test_setup_check_needs_all_its_tables():
 
 
 def test_empty_setup_list_fails(spark, setup_folder):
-    tables = queries.audit_tables(spark, str(setup_folder))
+    tables = queries.audit_tables(spark, str(setup_folder), setup=True)
     emptied = dict(tables, company=tables["company"].limit(0))
     rows = SETUP_CHECKS["company_list_populated"].frame(emptied).collect()
     assert [(r["record_id"], r["status"]) for r in rows] == [(None, "FAIL")]
@@ -205,11 +205,11 @@ def test_present_setup_table_with_wrong_type_stops_the_read(spark, data_dir, tmp
         shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     spark.createDataFrame([("x", 1)], "area_id string, area_team_id int").write.parquet(str(tmp_path / "area_team.parquet"))
     with pytest.raises(SchemaMismatch, match="area_team"):
-        queries.audit_tables(spark, str(tmp_path))
+        queries.audit_tables(spark, str(tmp_path), setup=True)
 
 
 def test_setup_verdicts_are_one_per_subject_and_agree_with_messages(spark, setup_folder):
-    log = queries.land_qc_log(spark, str(setup_folder))
+    log = queries.land_qc_log(spark, str(setup_folder), setup=True)
     rows = log.where(log.check_id.isin(list(SETUP_CHECKS.ids))).collect()
     assert all((r["status"] == "PASS") == (r["message"] == "PASS") for r in rows)
     subjects = Counter((r["check_id"], r["record_id"]) for r in rows if r["record_id"] is not None)
