@@ -1,4 +1,4 @@
-"""Setup-table checks join the log when their tables exist, with brute-force expected verdicts."""
+"""Setup-table checks join the log on request, with brute-force expected verdicts."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from stagecheck.plans.land import queries
 from stagecheck.plans.land.pack import LAND_PACK
 from stagecheck.plans.land.setup import SETUP_CHECKS, land_pack_for
-from stagecheck.sources.reader import SchemaMismatch
+from stagecheck.sources.reader import SchemaMismatch, read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
 
 D = Decimal
@@ -205,6 +206,8 @@ def test_present_setup_table_with_wrong_type_stops_the_read(spark, data_dir, tmp
         shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     spark.createDataFrame([("x", 1)], "area_id string, area_team_id int").write.parquet(str(tmp_path / "area_team.parquet"))
     with pytest.raises(SchemaMismatch, match="area_team"):
+        read_tables(spark, str(tmp_path), ["area_team"], SETUP_SCHEMAS)
+    with pytest.raises(AnalysisException, match="parquet"):  # the other setup tables are asked for and absent
         queries.audit_tables(spark, str(tmp_path), setup=True)
 
 
