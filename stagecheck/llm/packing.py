@@ -33,6 +33,15 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 RANK_GROUP = 50_000  # pieces that one task ranks together, about
 
 
+def joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The runs ``own`` of ``values``, one after another; run i has ``sizes[i]`` values from ``starts[i]`` on."""
+    n = sizes[own]
+    ends = np.cumsum(n)
+    at = np.repeat(starts[own] - ends + n, n)
+    at += np.arange(len(at))
+    return values[at]
+
+
 class Encoder:
     """Token ids of whole texts, under a lower-case vocabulary that drops white space.
 
@@ -44,6 +53,8 @@ class Encoder:
     # Latin letters that normalization leaves as they are, apart from lower case.
     PLAIN = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 
+    STEP = 20_000  # words merged together
+
     def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
@@ -57,9 +68,13 @@ class Encoder:
         """All ids of plain words in lower case, and how many each word has."""
         _, offsets, data = words.buffers()
         ends = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64) if len(words) else np.zeros(1, np.int64)
-        raw = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
-        ids, word = self.merges.tokens(raw, np.diff(ends))
-        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+        raw, ids, sizes = np.frombuffer(data or b"", np.uint8), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in range(0, len(words), self.STEP):  # merging takes some 100 bytes of memory per byte
+            own = ends[i : i + self.STEP + 1]
+            merged, word = self.merges.tokens(raw[own[0] : own[-1]], np.diff(own))
+            ids.append(merged[np.argsort(word, kind="stable")])
+            sizes.append(np.bincount(word, minlength=len(own) - 1))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def other(self, chunks: list[str]) -> list[np.ndarray]:
         new = [c for c in chunks if c not in self.others]
@@ -92,11 +107,12 @@ class Encoder:
         parts[flag, 1] = len(words.dictionary) + np.asarray(ended.indices)
         parts[~flag, 0] = len(words.dictionary) + len(ended.dictionary) + np.arange(len(rest))
 
+        # The ids of each chunk in one piece, then those of each text.
+        values, sizes = joined(values, starts, sizes, parts.ravel()), sizes[parts].sum(axis=1)
+        starts = np.cumsum(sizes) - sizes
         ends, indices = np.asarray(split.offsets) - split.offsets[0].as_py(), np.asarray(coded.indices)
         for a, b in zip(ends, ends[1:]):
-            own = parts[indices[a:b]].ravel()
-            n = sizes[own]
-            yield values[np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)]
+            yield joined(values, starts, sizes, indices[a:b])
 
 
 @lru_cache(maxsize=2)
