@@ -143,7 +143,8 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     """``class_id, component_id`` for every class that is linked with another one."""
     posted = stored(shared_posts(classes), "near-duplicate-posts")
     texts = stored(texts.join(posted.select("class_id"), "class_id").withColumn("bits", sketches(F.col("text"), size)), "near-duplicate-texts")
-    bits = texts.select("class_id", "bits").dropDuplicates(["class_id"])
+    # Stored, they carry no partitioning into the joins, so Spark can split the head of a large family there.
+    bits = stored(texts.select("class_id", "bits").dropDuplicates(["class_id"]), "near-duplicate-sketches")
 
     # First everyone with the smallest member of its longest lists.
     lists = posted.select("class_id", F.explode("common").alias("post"))

@@ -30,6 +30,7 @@ from stagecheck.llm.bpe import MergeTable
 from stagecheck.sources.storage import stored
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+PORTION = 12 << 20  # bytes of text that a task encodes at a time, about
 RANK_GROUP = 50_000  # pieces that one task ranks together, about
 
 
@@ -131,8 +132,10 @@ def pieces_of(text: Column | str, tokenizer: str, capacity: int, end_id: int) ->
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        out = []
-        for ids in (own.tobytes() + end for own in encoder(tokenizer).encode(texts)):
+        out, sizes = [], np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64) // PORTION
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        portions = (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+        for ids in (own.tobytes() + end for some in portions for own in encoder(tokenizer).encode(some)):
             out.append([
                 {"piece": k, "start": k * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                 for k in range(-(-len(ids) // (4 * capacity)))
