@@ -88,25 +88,32 @@ def components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 2
     return labelled.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each larger end's smallest neighbour ``m``, by the end as join key ``node`` (see ``_key``)."""
+    return edges.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", _key("hi").alias("node"), "m")
+
+
+def _key(node: str) -> Column:
+    """A node as a struct: the join shuffles an aggregate anew by it, so Spark can split a hot node."""
+    return F.struct(F.col(node).alias("key"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node of its closed neighbourhood.
 
     For each edge (hi, lo) the smaller end's neighbourhood minimum m(lo) is
     known from the edges where lo is the larger end; emit (hi, m(lo)).
     """
-    lowest = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-    joined = edges.join(lowest, edges["lo"] == lowest["node"], "left")
-    m = F.coalesce(lowest["m"], edges["lo"])
-    m = F.least(m, edges["lo"])
-    return joined.select(edges["hi"].alias("hi"), m.alias("lo")).where(F.col("hi") != F.col("lo")).distinct()
+    joined = edges.withColumn("node", _key("lo")).join(_lowest(edges).drop("hi"), "node", "left")
+    return joined.select("hi", F.least("m", "lo").alias("lo")).where(F.col("hi") != F.col("lo")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and all its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-    joined = edges.join(lowest, edges["hi"] == lowest["node"], "inner")
+    lowest = _lowest(edges)
+    joined = edges.withColumn("node", _key("hi")).join(lowest.drop("hi"), "node")
     to_min = joined.select(F.col("lo").alias("a"), F.col("m").alias("b"))
-    hub = lowest.select(F.col("node").alias("a"), F.col("m").alias("b"))
+    hub = lowest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     both = to_min.union(hub).where(F.col("a") != F.col("b"))
     return both.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
 

@@ -1,16 +1,17 @@
 """Column profile of staging tables: the data hygienist's first look.
 
 Each table is read once: one aggregation grouped by column computes the
-table's row count, every column's exact NULL count and a HyperLogLog++
-estimate of its distinct non-NULL values. The aggregation buffers are
-fixed-size sketches combined before the shuffle, so the cost is one scan and
-a shuffle of a few rows per task whatever the table size.
+table's row count, every column's exact NULL count and a HyperLogLog sketch of
+its distinct non-NULL values. The sketches have a fixed size and are combined
+in two steps, first those of some tasks and then the rest, so no task merges
+the sketches of all others however many read the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ PROFILE_COLUMNS = ("table_name", "column_name", "rows", "nulls", "distinct_estim
 # Relative standard deviation asked of the sketch: 1% keeps the error of an
 # estimate within 5% with a wide margin, at about 16k registers per column.
 DEFAULT_RSD = 0.01
+GROUPS = 256  # of tasks, whose sketches of a column are merged first
 
 
 def column_sketches(df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Per column position ``_col`` of ``df``: rows, exact nulls and a distinct estimate.
 
     Each row is unpivoted into one ``(column, value hash)`` entry per column
-    and aggregated by column, so every group carries a single sketch (a global
+    and aggregated by column and group of tasks, so every group carries a single sketch (a global
     aggregate with one sketch per column would make one very wide buffer).
     The 64-bit hash of a value stands for the value: equal values, text
     compared exactly and decimals by value within their column type, hash
@@ -36,15 +38,22 @@ def column_sketches(df: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
         *[
             F.struct(
                 F.lit(i).alias("_col"),
+                F.col("_group"),
                 F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("_h"),
             )
             for i, c in enumerate(df.columns)
         ]
     )
-    return df.select(F.inline(entries)).groupBy("_col").agg(
+    registers = max(4, min(21, ceil(2 * log2(1.04 / rsd))))  # as a power of two
+    some = df.withColumn("_group", F.spark_partition_id() % GROUPS).select(F.inline(entries)).groupBy("_col", "_group").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_h").isNull()).cast("bigint").alias("nulls"),
-        F.approx_count_distinct("_h", rsd).cast("double").alias("distinct_estimate"),
+        F.count_if(F.col("_h").isNull()).alias("nulls"),
+        F.hll_sketch_agg("_h", F.lit(registers)).alias("sketch"),
+    )
+    return some.groupBy("_col").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("nulls").alias("nulls"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_estimate"),
     )
 
 

@@ -8,6 +8,8 @@ before any shuffle.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from stagecheck.operators.links import reciprocal
 from stagecheck.operators.reconcile import KEY, reconcile_summary, summarize_feed
 from stagecheck.plans.checks import FrameCheck, Pack, RowCheck, Tables
 from stagecheck.plans.land import params
+from stagecheck.plans.land.params import ClientCodes
 
 AGREEMENT = "Agreement"
 TRACT = "AgreementTract"
@@ -30,17 +33,14 @@ OWNER = "Owner"
 DOCUMENT = "Document"
 
 
-def is_payment() -> Column:
-    return norm("agreement_provision_type_code").isin(list(params.PAYMENT_TYPES))
+def is_payment(codes: ClientCodes) -> Column:
+    return norm("agreement_provision_type_code").isin(list(codes.payment_types))
 
 
-def category_of(status_code: Column) -> Column:
+def category_of(status_code: Column, codes: ClientCodes) -> Column:
     """The status category of a tract status code, NULL when it has none."""
     code = norm(status_code)
-    out = None
-    for k, v in params.STATUS_CATEGORY.items():
-        out = F.when(code == k, F.lit(v)) if out is None else out.when(code == k, F.lit(v))
-    return out
+    return F.coalesce(F.lit(None).cast("string"), *[F.when(code == k, F.lit(v)) for k, v in codes.status_category.items()])
 
 
 def grid_key(df_columns_prefix: str = "") -> list[Column]:
@@ -58,7 +58,7 @@ def grid_key(df_columns_prefix: str = "") -> list[Column]:
 # Frame-check builders -------------------------------------------------------
 
 
-def code_combination(t: Tables) -> DataFrame:
+def code_combination(t: Tables, codes: ClientCodes) -> DataFrame:
     """One verdict per tract of an existing agreement, under the agreement's id."""
     agreements = t["agreement"].select(
         "agreement_id", "agreement_class_code", "agreement_type_code", "agreement_rights_type_code"
@@ -72,7 +72,7 @@ def code_combination(t: Tables) -> DataFrame:
         norm("agreement_tract_status_code"),
     ]
     message = F.concat(F.lit("code combination not allowed: "), F.concat_ws("/", *[text(p) for p in parts]))
-    v = row.allowed_tuple(parts, params.allowed_combinations(), message)
+    v = row.allowed_tuple(parts, params.allowed_combinations(codes.allowed_code_sets), message)
     return joined.select(
         F.col("agreement_id").alias("record_id"),
         F.col("agreement_tract_id").cast("string").alias("record_key"),
@@ -99,7 +99,7 @@ def lessor_and_company(t: Tables) -> DataFrame:
     return table.has_child_roles(tracts, "agreement_tract_id", "agreement_tract_id", doi, "agreement_tract_id", roles)
 
 
-def company_interest_type(t: Tables) -> DataFrame:
+def company_interest_type(t: Tables, codes: ClientCodes) -> DataFrame:
     """The client's interests on ORRI, NPRI and mineral tracts need company types."""
     doi = (
         t["tract_doi"]
@@ -112,7 +112,7 @@ def company_interest_type(t: Tables) -> DataFrame:
             "agreement_tract_id",
             "agreement_id",
             "agreement_tract_number",
-            category_of(F.col("agreement_tract_status_code")).alias("category"),
+            category_of(F.col("agreement_tract_status_code"), codes).alias("category"),
         )
         .where(F.col("category").isNotNull())
         .join(t["agreement"].select("agreement_id"), "agreement_id", "left_semi")
@@ -128,7 +128,7 @@ def company_interest_type(t: Tables) -> DataFrame:
     )
     cases = [
         ((F.col("category") == cat) & (kind == plain), F.concat(where, F.lit(expected)))
-        for cat, plain, expected in params.COMPANY_INTEREST_TYPE
+        for cat, plain, expected in codes.company_interest_type
     ]
     v = row.forbidden(cases)
     return joined.select(
@@ -136,8 +136,8 @@ def company_interest_type(t: Tables) -> DataFrame:
     )
 
 
-def payment_payees(t: Tables) -> DataFrame:
-    provisions = t["provision"].where(is_payment()).select("agreement_provision_id")
+def payment_payees(t: Tables, codes: ClientCodes) -> DataFrame:
+    provisions = t["provision"].where(is_payment(codes)).select("agreement_provision_id")
     payees = t["payee"].select("agreement_provision_id")
     return table.has_child(
         provisions,
@@ -283,7 +283,9 @@ def document_review(t: Tables) -> DataFrame:
 # The pack -------------------------------------------------------------------
 
 
-def build_pack() -> Pack:
+def build_pack(codes: ClientCodes = ClientCodes()) -> Pack:
+    """The land pack under a client's own code lists and limits."""
+    payment = partial(is_payment, codes)
     checks = (
         RowCheck(
             "agreement_name_by_class", AGREEMENT,
@@ -310,7 +312,7 @@ def build_pack() -> Pack:
         FrameCheck(
             "agreement_code_combination", AGREEMENT,
             "Agreement class, type and rights codes with each tract status form an allowed combination",
-            ("agreement", "agreement_tract"), code_combination, has_key=True,
+            ("agreement", "agreement_tract"), partial(code_combination, codes=codes), has_key=True,
             guidance="example ids are agreements; the log names each tract",
         ),
         RowCheck(
@@ -357,7 +359,7 @@ def build_pack() -> Pack:
         FrameCheck(
             "doi_company_interest_type", DOI,
             "Company interests on ORRI, NPRI and mineral tracts use the company interest types",
-            ("tract_doi", "agreement_tract", "agreement"), company_interest_type,
+            ("tract_doi", "agreement_tract", "agreement"), partial(company_interest_type, codes=codes),
         ),
         RowCheck(
             "doi_billing_decimal_required", DOI, "Every division-of-interest row has a billing decimal",
@@ -371,14 +373,14 @@ def build_pack() -> Pack:
             "doi_owner_number_required", DOI,
             "Division-of-interest rows carry an owner number, except royalty-rate and override-burden rows",
             "tract_doi", "agreement_tract_doi_id",
-            lambda: row.required_unless("owner_number", norm("owner_name").isin(list(params.PLACEHOLDER_OWNERS))),
+            lambda: row.required_unless("owner_number", norm("owner_name").isin(list(codes.placeholder_owners))),
         ),
         RowCheck(
             "doi_company_name_known", DOI, "Company interests name one of the client's company codes",
             "tract_doi", "agreement_tract_doi_id",
             lambda: row.one_of(
                 norm("owner_name"),
-                params.COMPANY_CODES,
+                codes.company_codes,
                 F.concat(F.lit("unknown company name: "), text("owner_name")),
             ),
             where=lambda: F.col("company_int") == 1,
@@ -392,15 +394,15 @@ def build_pack() -> Pack:
             "Payment provisions have first and last call dates, frequency and frequency unit",
             "provision", "agreement_provision_id",
             lambda: row.complete(["first_call_date", "last_call_date", "frequency", "frequency_unit"]),
-            where=is_payment,
+            where=payment,
         ),
         RowCheck(
             "payment_amount_required", PROVISION, "Payment provisions have an amount",
-            "provision", "agreement_provision_id", lambda: row.required("provision_amount"), where=is_payment,
+            "provision", "agreement_provision_id", lambda: row.required("provision_amount"), where=payment,
         ),
         FrameCheck(
             "payment_has_payee", PROVISION, "Payment provisions have at least one payee",
-            ("provision", "payee"), payment_payees,
+            ("provision", "payee"), partial(payment_payees, codes=codes),
         ),
         FrameCheck(
             "provision_amount_matches_payees", PROVISION,
@@ -438,7 +440,7 @@ def build_pack() -> Pack:
             "A well's working, override, royalty and net revenue interests total at most 100",
             "asset", "asset_id",
             lambda: row.sum_at_most(
-                ["wi_calc", "orri_calc", "ri_calc", "nrioil_calc", "nrigas_calc"], params.INTEREST_TOTAL_LIMIT
+                ["wi_calc", "orri_calc", "ri_calc", "nrioil_calc", "nrigas_calc"], codes.interest_total_limit
             ),
         ),
         RowCheck(

@@ -1,12 +1,14 @@
 """Code lists the land-records checks compare against.
 
-These are parameters of the rule pack: a client with other codes passes its
-own lists to ``build_pack``. Codes are compared after trailing blanks are
+The lists a client sets are gathered in ``ClientCodes``: one with other codes
+passes its own to ``build_pack``. Codes are compared after trailing blanks are
 removed and letters upper-cased.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from itertools import product
 
 # The 18 agreement provision types that are payments.
@@ -84,3 +86,16 @@ ASSET_INTEREST_VALUES = (
 
 # Limit of a well's summed working, override, royalty and net revenue interests.
 INTEREST_TOTAL_LIMIT = 100
+
+
+@dataclass(frozen=True)
+class ClientCodes:
+    """The code lists and limits a client can set. Codes are upper-case, without trailing blanks."""
+
+    payment_types: tuple[str, ...] = PAYMENT_TYPES
+    company_codes: tuple[str, ...] = COMPANY_CODES
+    placeholder_owners: tuple[str, ...] = PLACEHOLDER_OWNERS
+    status_category: Mapping[str, str] = field(default_factory=lambda: dict(STATUS_CATEGORY))
+    company_interest_type: tuple[tuple[str, str, str], ...] = COMPANY_INTEREST_TYPE
+    allowed_code_sets: tuple[tuple[tuple[str, ...], ...], ...] = ALLOWED_CODE_SETS
+    interest_total_limit: int = INTEREST_TOTAL_LIMIT

@@ -2,13 +2,15 @@
 
 The folder holds the staging tables and feeds as ``<name>.parquet``. Every
 function reads only the tables it needs, checked against their declared
-schemas, and returns a lazy DataFrame (``land_qc_report`` and
-``qc_log_export`` run jobs while building: the report materializes the log's
-open rows, and the export writes and reads back a run).
+schemas, and returns a lazy DataFrame (``land_qc_log``, ``land_qc_report`` and
+``qc_log_export`` run jobs while building: the log and the export store a run
+and read it back, and the report materializes the log's open rows).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def land_run(spark: SparkSession, folder: str, setup: bool = False) -> AuditRun:
     return run_audit(tables, land_pack_for(tables))
 
 
+def stored_run(run: AuditRun) -> AuditRun:
+    """The run with its log stored by run id and status: what is derived from it does not audit again."""
+    spark = run.log.sparkSession
+    folder = shared_folder(spark, "runs")
+    run.log.write.partitionBy("run_id", "status").parquet(folder)
+    return replace(run, log=spark.read.schema(run.log.schema).parquet(folder).select(*run.log.columns))
+
+
 def agreement_name_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return check_frame(spark, folder, "agreement_name_by_class")
 
@@ -194,8 +204,8 @@ def document_review_reminder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_qc_log(spark: SparkSession, folder: str, setup: bool = False) -> DataFrame:
-    """Every check of the pack over the tables: the audit log."""
-    return land_run(spark, folder, setup).verdicts
+    """Every check of the pack over the tables: the audit log, as stored."""
+    return stored_run(land_run(spark, folder, setup)).verdicts
 
 
 def land_qc_report(spark: SparkSession, folder: str, setup: bool = False) -> DataFrame:
@@ -216,7 +226,7 @@ def qc_area_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def qc_log_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store a run's log and report under the shared folder and read the log back."""
-    run = land_run(spark, folder)
+    run = stored_run(land_run(spark, folder))
     report = checklist_report(run.log, run.pack, sign_off_columns=True)
     out = shared_folder(spark, "exports")
     write_run(run, report, out)

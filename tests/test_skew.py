@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from stagecheck.functions.verdict import norm
 from stagecheck.operators import table
+from stagecheck.operators.links import _key, _lowest
 from stagecheck.operators.reconcile import reconcile_summary, summarize_feed
 
+from planning import plan_text
+
 
 def test_hot_parent_in_child_roles(spark):
     # Made-up division-of-interest rows: tract 1 carries a third of them.
@@ -42,3 +45,27 @@ def test_hot_and_null_keys_in_reconciliation(spark):
     assert statuses[(False, "PASS")] == 300 + (300 - unequal)
     assert statuses[(False, "FAIL")] == 300 + unequal
     assert statuses[(True, "FAIL")] == 50
+
+
+def test_a_hot_node_is_split_in_the_component_joins(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up links: two thirds of the larger ends hang on node 0.
+        ids = spark.range(1, 60_000, numPartitions=8)
+        edges = ids.select(F.col("id").alias("hi"), F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") - 1).alias("lo"))
+        joined = edges.withColumn("node", _key("lo")).join(_lowest(edges).drop("hi"), "node", "left")
+        joined.collect()
+        assert "skew=true" in plan_text(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
