@@ -1,7 +1,8 @@
 """Checks over directed links between entities.
 
 An end of a link is a tuple of key columns (for example type, id and tract).
-``reciprocal`` needs every link to have its reverse; ``components`` groups
+``reciprocal`` needs every link to have its reverse; ``link_counts`` does so per
+pair of ends and counts the links each way; ``components`` groups
 ends into families connected through any chain of links.
 """
 
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.functions.verdict import FAIL, all_of, verdict
+from stagecheck.functions.verdict import FAIL, PASS, all_of, verdict
 
 
 def reciprocal(
@@ -48,6 +49,20 @@ def reciprocal(
     return joined.select(*[e[c] for c in keep], v.status.alias("status"), v.message.alias("message"))
 
 
+def link_counts(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """One row per distinct (src, dst): ``links`` that way, ``reverse_links``, and ``status``.
+
+    PASS when some link runs back, as a self-link does. Links with a NULL end
+    are left out. Links are counted before they are joined, so the join's size
+    is that of the distinct pairs.
+    """
+    whole = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    there = whole.groupBy(src, dst).agg(F.count(F.lit(1)).alias("links"))
+    back = there.select(F.col(dst).alias(src), F.col(src).alias(dst), F.col("links").alias("reverse_links"))
+    both = there.join(back, [src, dst], "left").na.fill(0, ["reverse_links"])
+    return both.withColumn("status", F.when(F.col("reverse_links") > 0, PASS).otherwise(FAIL))
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialize an iteration reliably and cut its lineage."""
     return df.checkpoint(eager=True)

@@ -101,7 +101,8 @@ SELECT c.check_id, c.area, c.checklist,
        CASE WHEN coalesce(n.failed_count, 0) > 0 THEN 'FAIL' WHEN coalesce(n.check_count, 0) > 0 THEN 'CHECK'
             ELSE 'PASS' END AS status,
        CASE WHEN coalesce(n.failed_count, 0) > 0 THEN e.example_ids END AS example_ids,
-       coalesce(d.comments, 'PASS') AS comments
+       coalesce(d.comments, 'PASS') AS comments,
+       CAST(NULL AS VARCHAR) AS reviewed, CAST(NULL AS VARCHAR) AS reviewer, CAST(NULL AS VARCHAR) AS analyst_notes
 FROM checks c
 LEFT JOIN counts n ON c.check_id = n.check_id
 LEFT JOIN examples e ON c.check_id = e.check_id
@@ -109,3 +110,11 @@ LEFT JOIN digest d ON c.check_id = d.check_id
 """
 
 CROSS_REFERENCE_COMPONENTS_SQL = check_sql("cross_reference_components")
+
+TRACT_SETUP_CHAIN_SQL = check_sql("tract_setup_chain")
+
+AGREEMENT_GO_LIVE_STATUS_SQL = f"""
+WITH log AS (
+{LAND_QC_LOG_SQL}
+),
+{check_sql("agreement_go_live_status")}"""

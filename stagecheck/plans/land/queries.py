@@ -21,7 +21,7 @@ from stagecheck.plans.checks import LOG_COLUMNS
 from stagecheck.plans.export import read_log, write_run
 from stagecheck.plans.land.pack import LAND_PACK
 from stagecheck.plans.land.setup import land_pack_for
-from stagecheck.plans.report import REPORT_COLUMNS, checklist_report
+from stagecheck.plans.report import REPORT_COLUMNS, SIGN_OFF_COLUMNS, checklist_report
 from stagecheck.plans.review import area_summary, open_items
 from stagecheck.plans.suite import AuditRun, run_audit
 from stagecheck.sources.reader import read_tables
@@ -209,9 +209,9 @@ def land_qc_log(spark: SparkSession, folder: str, setup: bool = False) -> DataFr
 
 
 def land_qc_report(spark: SparkSession, folder: str, setup: bool = False) -> DataFrame:
-    """The reviewer's checklist, one row per check of the pack."""
+    """The reviewer's checklist, one row per check of the pack, with empty columns for the sign-off."""
     run = land_run(spark, folder, setup)
-    return checklist_report(run.log, run.pack).select(*REPORT_COLUMNS)
+    return checklist_report(run.log, run.pack, sign_off_columns=True).select(*REPORT_COLUMNS, *SIGN_OFF_COLUMNS)
 
 
 def qc_open_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,15 +224,20 @@ def qc_area_summary(spark: SparkSession, folder: str) -> DataFrame:
     return area_summary(land_run(spark, folder).log)
 
 
-def qc_log_export(spark: SparkSession, folder: str) -> DataFrame:
+def exported_log(run: AuditRun) -> DataFrame:
     """Store a run's log and report under the shared folder and read the log back."""
-    run = stored_run(land_run(spark, folder))
+    run, spark = stored_run(run), run.log.sparkSession
     report = checklist_report(run.log, run.pack, sign_off_columns=True)
     out = shared_folder(spark, "exports")
     write_run(run, report, out)
     return read_log(spark, out, run.run_id).select(*LOG_COLUMNS)
 
 
+def qc_log_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a run of the land checks: its log and its report."""
+    return exported_log(land_run(spark, folder))
+
+
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and a distinct estimate for every column of the audited tables."""
     return profile_tables(audit_tables(spark, folder))

@@ -212,14 +212,14 @@ def build_setup_checks() -> Pack:
 SETUP_CHECKS = build_setup_checks()
 
 
-def land_pack_for(tables: Iterable[str]) -> Pack:
-    """The land pack plus every setup check whose tables are all among ``tables``.
+def land_pack_for(tables: Iterable[str], pack: Pack = LAND_PACK) -> Pack:
+    """The land pack, or a client's own, plus every setup check whose tables are all among ``tables``.
 
     When the company table is among them, the company-name check reads its
     codes from there rather than from the pack's parameter list.
     """
     present = set(tables)
     swap = {COMPANY_NAME_FROM_TABLE.check_id: COMPANY_NAME_FROM_TABLE} if set(COMPANY_NAME_FROM_TABLE.reads) <= present else {}
-    base = [swap.get(c.check_id, c) for c in LAND_PACK]
+    base = [swap.get(c.check_id, c) for c in pack]
     extra: list[Check] = [c for c in SETUP_CHECKS if set(c.reads) <= present]
-    return Pack(LAND_PACK.name, (*base, *extra))
+    return Pack(pack.name, (*base, *extra))
