@@ -24,7 +24,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles, the one with the smallest id."""
+    """Keep one document of each group that shares 80 % of its five-word shingles, the one with the smallest id.
+
+    Rows that repeat an id stay or go together. Documents without an id stay.
+    """
     groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
