@@ -17,10 +17,13 @@ from stagecheck.sources.storage import shared_folder, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter, or without text."""
+    """Drop documents that can't be in any language: those without a letter, or without text.
+
+    The others stay, also if no document has a label to learn languages from.
+    """
     prototypes = language.train(docs)
     marked = docs.withColumn("_language", language.identify(F.col("text"), prototypes))
-    return marked.where(F.col("_language.lang") != language.UNKNOWN).select(*docs.columns)
+    return marked.where("_language.letters").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

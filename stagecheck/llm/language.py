@@ -64,7 +64,7 @@ class Prototypes:
     common: np.ndarray
 
     def closest(self, own: np.ndarray | None) -> tuple[str, float]:
-        """The best language and its cosine, from 0 to 1; ``und`` and 0 for a text without letters."""
+        """The best language and its cosine, from 0 to 1; ``und`` and 0 for a text without letters, or without languages."""
         if own is None or not self.languages:
             return UNKNOWN, 0.0
         own = own - self.common
@@ -101,14 +101,16 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, lang: str = "lang", text:
 
 
 def identify(text: Column | str, prototypes: Prototypes) -> Column:
-    """A struct of ``lang``, the language whose prototype is closest, and ``score``, its cosine from 0 to 1.
+    """A struct of ``lang``, the language whose prototype is closest, ``score``, its cosine from 0 to 1, and ``letters``.
 
-    NULL text and text without a letter get ``und`` and 0.
+    NULL text and text without a letter get ``und`` and 0, as does every text if
+    there is no prototype. ``letters`` tells whether a text has any letter.
     """
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,letters:boolean>")
     def closest(texts: pa.Array) -> pa.Array:
-        found = [prototypes.closest(profile(t)) for t in utf8(texts)]
-        return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
+        found = [(*prototypes.closest(own), own is not None) for own in map(profile, utf8(texts))]
+        kinds = {"lang": pa.string(), "score": pa.float64(), "letters": pa.bool_()}
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     return closest(text)
