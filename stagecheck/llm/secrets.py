@@ -34,10 +34,16 @@ ASSIGNMENT = Rule(
 # Of shorter runs none would count, so the patterns ask for the whole length at once.
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]{16,}")
 HEX_KEY = Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}")
-PRIVATE_KEY = Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+# A private key reaches to its END line. Without one it reaches over its headers, all long runs of base64 text behind
+# them, and a short one that fills the rest of its line. Nothing here backtracks into a body, however long it is.
+TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]*PRIVATE KEY-----"
+BREAK = r"""(?:[\s"'>|#*,-]|\\[nrt]?)*+"""  # line breaks, also escaped ones, and marks of quoted or commented lines
+LAST_LINE = r"[A-Za-z0-9+/=]++(?=[^A-Za-z0-9\n\\]*+(?:[\n\\]|\z))"
+TO_LAST_LINE = rf"(?:{BREAK}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/=]{{24,}}+)*+(?:{BREAK}{LAST_LINE})?+"
+PRIVATE_KEY = Rule("pem", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{TO_END}|{TO_LAST_LINE})")
 WEB_TOKEN = Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
 RULES = (ASSIGNMENT, ACCESS_KEY, HEX_KEY, PRIVATE_KEY, WEB_TOKEN)
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 
 def spans(text: Column, matches: Column, rule: Rule, number: int) -> Column:
