@@ -27,13 +27,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles, the one with the smallest id.
+    """Keep one row of each group that shares 80 % of its five-word shingles, the one with the smallest id.
 
-    Rows that repeat an id stay or go together. Documents without an id stay.
+    Every row counts by itself, so ids may repeat or be missing. Rows without an
+    id come last, and among equal ids a hash of the text decides.
     """
-    groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Numbered in that order, a group's first row has its smallest number. The last key lets many equal rows be dealt out.
+    # Stored, the numbers stay the same however often they are read.
+    keyed = docs.withColumn("_missing", F.col("doc_id").isNull()).withColumn("_hash", F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id())
+    ordered = keyed.orderBy("_missing", "doc_id", "_hash", "_row").select(*docs.columns, F.monotonically_increasing_id().alias("_row"))
+    rows = stored(ordered, "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, size=5, percent=80, doc_id="_row")
+    return rows.join(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

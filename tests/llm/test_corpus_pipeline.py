@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 import pytest
 
@@ -12,3 +14,14 @@ def test_language_stage_drops_only_texts_without_a_letter(spark, scratch, lang):
     docs = spark.createDataFrame([(i, t, lang) for i, t in rows], "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, scratch)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_near_duplicate_stage_decides_per_row(spark, scratch):
+    draw = random.Random(3)
+    a, b, c, d, e = (" ".join(str(draw.randrange(10**6)) for _ in range(80)) for _ in range(5))
+    rows = [(1, a), (2, b), (2, b), (2, b), (None, c), (None, c), (None, f"{c} more"), (3, a), (3, d), (None, b), (4, e), (4, f"{e} more"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()]
+    texts = [t and t.removesuffix(" more") for _, t in kept]
+    assert sorted(filter(None, texts)) == sorted([a, b, c, d, e]) and texts.count(None) == 2
+    assert {(1, a), (2, b), (3, d)} <= set(kept)
