@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes a session and a folder with ``documents``, ``labels``,
-``benchmark`` and ``pages`` (``<name>.parquet``) and returns one row per
-document or page, or per piece of a document. Texts are reduced to digests, so
+``benchmark``, ``pages`` and ``embeddings`` (``<name>.parquet``) and returns one
+row per document, page or vector, or per part of one. Texts are reduced to digests, so
 that results of different runs can be compared without carrying the texts.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecheck.llm import (
-    decontaminate, language, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets, token_counts, warc,
+    decontaminate, embedding_duplicates, language, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets,
+    token_counts, warc, whitening,
 )
-from stagecheck.sources.storage import shared_folder
+from stagecheck.sources.storage import shared_folder, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +114,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(docs, table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four leading principal components of the distinct ones, each with unit variance.
+
+    Entries are counted in steps of 1/256. Vectors that are NULL, hold a NULL or
+    non-finite entry, or have another length than most are left out.
+    """
+    rows = table(spark, folder, "embeddings").where(whitening.finite("embedding"))
+    length, _ = whitening.usual_length(rows, "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    rows = rows.where(F.size("embedding") == length).select("vec_id", steps.alias("x"))
+    distinct = stored(rows.select("x").distinct(), "distinct-embeddings")
+    model = whitening.fit(distinct, "x", components=4)
+    error = whitening.identity_error(distinct, "x", model)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.values]).cast("array<double>")
+    projected = rows.select("vec_id", whitening.deviation("x", model).alias("deviation"), F.posexplode(whitening.whitened("x", model)).alias("at", "whitened"))
+    return projected.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.98 or more."""
+    return embedding_duplicates.embedding_duplicates(table(spark, folder, "embeddings"), cosine=0.98)
