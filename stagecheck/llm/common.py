@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 # ASCII white space, between which words stand.
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -14,6 +15,25 @@ BYTES = np.where(SPACES, np.uint64(0), np.random.default_rng(5).integers(0, 2**6
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """From now on hand Python workers at most ``rows`` rows at a time.
+
+    Spark's 10,000 documents are tens of megabytes, held several times over on
+    either side, in every task.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8; NULL gives empty text."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

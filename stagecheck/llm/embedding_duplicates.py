@@ -137,14 +137,18 @@ def linked(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
 
 def links_within(members: DataFrame, cosine: float) -> DataFrame:
     """``class, links`` from ``family, class, n, vector``: the rows of other classes in its family that each class is linked with."""
-    blocks = members.groupBy("family").agg(F.expr(f"int(count(1) div {TILE}) + 1").alias("blocks"))
+    # Grouped by the complement, the counts are dealt out anew for the join, where Spark can split a large family.
+    counts = members.groupBy(F.bitwise_not("family").alias("_not")).agg(F.count(F.lit(1)).alias("size"))
+    blocks = counts.select(F.bitwise_not("_not").alias("family"), F.expr(f"int(size div {TILE}) + 1").alias("blocks"))
     dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = met.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class", "n", "vector")
+    # One column as key: rows dealt out by family would otherwise stay where they are, and all tiles of a family with them.
+    tile = F.struct("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tiles = met.select(tile.alias("tile"), "block", "class", "n", "vector")
 
-    def count(tile: pa.Table) -> pa.Table:
-        block, rows, n = tile["block"].to_numpy(), units(matrix(tile["vector"].combine_chunks())), tile["n"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    def count(own: pa.Table) -> pa.Table:
+        block, rows, n = own["block"].to_numpy(), units(matrix(own["vector"].combine_chunks())), own["n"].to_numpy()
+        _, low, high = own["tile"][0].as_py().values()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         totals = np.zeros(len(rows), np.int64)
         for part in np.array_split(left, len(left) // 512 + 1):
@@ -154,9 +158,9 @@ def links_within(members: DataFrame, cosine: float) -> DataFrame:
             else:
                 totals[right] += n[part] @ near
             totals[part] += near @ n[right]
-        return pa.table({"class": tile["class"], "links": pa.array(totals)})
+        return pa.table({"class": own["class"], "links": pa.array(totals)})
 
-    counted = tiles.groupBy("family", "low", "high").applyInArrow(count, "class long, links long")
+    counted = tiles.groupBy("tile").applyInArrow(count, "class long, links long")
     return counted.groupBy("class").agg(F.sum("links").alias("links"))
 
 

@@ -11,12 +11,12 @@ prototypes first, since common n-grams would otherwise drown the differences.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,9 @@ from stagecheck.llm.common import utf8
 WIDTH = 512
 LETTERS = 2048  # letters whose code points agree modulo this share a vector
 SIZE = 3
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 5_000
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 @cache
@@ -74,13 +74,14 @@ class Prototypes:
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS, lang: str = "lang", text: str = "text") -> Prototypes:
-    """Bundle about ``rows`` of the labelled documents, chosen by a hash of their text, into prototypes.
+    """Bundle about ``rows`` documents of each language, chosen by a hash of their text, into prototypes.
 
-    Tasks add up their own texts' profiles per language, so the driver receives
+    A language with fewer than twice as many contributes them all. Tasks add up their own texts' profiles per language, so the driver receives
     one vector per language.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    every = known.count() // rows + 1
+    every = {r["lang"]: r["count"] // rows for r in known.groupBy("lang").count().collect() if r["count"] >= 2 * rows}
+    rate = F.coalesce(*[F.when(F.col("lang") == k, F.lit(v)) for k, v in every.items()], F.lit(1))
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
@@ -91,7 +92,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, lang: str = "lang", text:
         for language, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([language] * WIDTH), pa.array(range(WIDTH), pa.int32()), pa.array(total)], ["lang", "at", "v"])
 
-    some = known.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+    some = known.where(F.pmod(F.xxhash64("text"), rate) == 0)
     parts = some.mapInArrow(bundle, "lang string, at int, v double").groupBy("lang", "at").agg(F.sum("v").alias("v"))
     bundled = {r["lang"]: [x["v"] for x in sorted(r["vs"], key=lambda x: x["at"])] for r in parts.groupBy("lang").agg(F.collect_list(F.struct("at", "v")).alias("vs")).collect()}
     unit = lambda m: m / np.maximum(np.linalg.norm(m, axis=-1, keepdims=True), 1e-9)

@@ -16,8 +16,11 @@ Three things keep the join small however common a text is:
   is in. What is then known to be linked, directly or through others, needs no
   further comparison, so a family of thousands of near copies costs thousands of
   comparisons and not millions. Only members of different families that share a
-  list are compared after that, in blocks of bounded size, and a pair leaves the
-  join only if their sketches of ``SKETCH`` collision bits agree well enough.
+  list are compared after that, in blocks of bounded size.
+
+A pair leaves a join only if it shares at least ``MATCHES`` coordinates and its
+sketches of ``SKETCH`` collision bits, which tell similarities apart more finely,
+agree well enough.
 """
 
 from __future__ import annotations
@@ -112,8 +115,13 @@ def close(percent: int) -> Column:
     return sum((F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0)) <= int(most)
 
 
+def matching(percent: int) -> Column:
+    """Sets ``a`` and ``b`` collide in enough coordinates, and their sketches are close."""
+    return close(percent) & (F.size(F.array_intersect("a_own", "b_own")) >= MATCHES)
+
+
 def shared_posts(classes: DataFrame) -> DataFrame:
-    """Each class's ``prefix``, the rarest values that others share with it, and its ``common`` ones.
+    """Each class's ``own`` values that others share with it, its ``prefix`` of the rarest, and its ``common`` ones.
 
     A value that no other class has cannot match. Of the m others, any
     ``MATCHES`` include one of the m - MATCHES + 1 rarest. Classes with fewer
@@ -126,7 +134,7 @@ def shared_posts(classes: DataFrame) -> DataFrame:
     ranked = shared.groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("own"))
     enough = ranked.where(F.size("own") >= MATCHES)
     return enough.select(
-        "class_id", F.slice("own.post", F.lit(1), F.size("own") - (MATCHES - 1)).alias("prefix"),
+        "class_id", F.col("own.post").alias("own"), F.slice("own.post", F.lit(1), F.size("own") - (MATCHES - 1)).alias("prefix"),
         F.slice("own.post", -COMMON, COMMON).alias("common"),
     )
 
@@ -142,16 +150,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``class_id, component_id`` for every class that is linked with another one."""
     posted = stored(shared_posts(classes), "near-duplicate-posts")
-    texts = stored(texts.join(posted.select("class_id"), "class_id").withColumn("bits", sketches(F.col("text"), size)), "near-duplicate-texts")
+    texts = stored(texts.join(posted.select("class_id", "own"), "class_id").withColumn("bits", sketches(F.col("text"), size)), "near-duplicate-texts")
     # Stored, they carry no partitioning into the joins, so Spark can split the head of a large family there.
-    bits = stored(texts.select("class_id", "bits").dropDuplicates(["class_id"]), "near-duplicate-sketches")
+    bits = stored(texts.select("class_id", "bits", "own").dropDuplicates(["class_id"]), "near-duplicate-sketches")
 
     # First everyone with the smallest member of its longest lists.
     lists = posted.select("class_id", F.explode("common").alias("post"))
     smallest = lists.groupBy(F.bitwise_not("post").alias("_not")).agg(F.min("class_id").alias("b"), F.count(F.lit(1)).alias("n"))
     heads = smallest.where("n > 1").select(F.bitwise_not("_not").alias("post"), "b")
     pairs = lists.join(heads, "post").where("class_id > b").select(F.col("class_id").alias("a"), "b").distinct()
-    near = pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b").where(close(percent)).select("a", "b")
+    near = pairs.join(bits.toDF("a", "a_bits", "a_own"), "a").join(bits.toDF("b", "b_bits", "b_own"), "b").where(matching(percent)).select("a", "b")
     linked = stored(components(confirmed(near, texts, size, percent), "a", "b").select(F.col("node").alias("class_id"), F.col("component_id").alias("family")), "near-duplicate-families")
 
     # Then, in lists that hold more than one family, members of different families with each other.
@@ -167,16 +175,16 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     unsettled = stored(members.join(several, "post").join(bits, "class_id"), "near-duplicate-lists")
     left = unsettled.select(
         "post", F.pmod(F.xxhash64("class_id"), "blocks").cast("int").alias("block"),
-        F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("bits").alias("a_bits"), F.col("prefix").alias("a_prefix"),
+        F.col("class_id").alias("a"), F.col("family").alias("a_family"), F.col("bits").alias("a_bits"), F.col("own").alias("a_own"), F.col("prefix").alias("a_prefix"),
     )
     right = unsettled.select(
         "post", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("bits").alias("b_bits"), F.col("prefix").alias("b_prefix"),
+        F.col("class_id").alias("b"), F.col("family").alias("b_family"), F.col("bits").alias("b_bits"), F.col("own").alias("b_own"), F.col("prefix").alias("b_prefix"),
     )
     # A pair that meets in several lists leaves the join from one of them.
     once = F.array_min(F.array_intersect("a_prefix", "b_prefix")) == F.col("post")
     other_family = (F.col("a") > F.col("b")) & (F.col("a_family") != F.col("b_family"))
-    across = left.join(right, ["post", "block"]).where(other_family & close(percent) & once)
+    across = left.join(right, ["post", "block"]).where(other_family & matching(percent) & once)
     rest = confirmed(across.select("a", "b").distinct(), texts, size, percent)
     family = lambda end: members.select(F.col("class_id").alias(end), F.col("family").alias(f"{end}_family")).distinct()
     joined = components(rest.join(family("a"), "a").join(family("b"), "b"), "a_family", "b_family")

@@ -108,7 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, label:
     """Fit the model to at most ``rows`` labelled documents, chosen by a hash of their id."""
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
     some = known.select(F.col(doc_id).alias("_id"), (F.col(label) > 0).alias("_good")).orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    got = docs.join(F.broadcast(some), F.col(doc_id) == F.col("_id")).select("_good", F.encode(F.col(text), "utf-8").alias("_text")).limit(rows).collect()
+    got = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(some), "_id").select("_good", F.encode("_text", "utf-8").alias("_text")).limit(rows).collect()
     if not got:
         return LinearModel(np.zeros(SLOTS), 0.0, 0.0, 0.0)
     return fit([bytes(r["_text"] or b"") for r in got], np.array([r["_good"] for r in got]))

@@ -141,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, label:
     """Fit trees to at most ``rows`` labelled documents, chosen by a hash of their id; None without any."""
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
     some = known.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_good")).orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    counted = docs.join(F.broadcast(some), F.col(doc_id) == F.col("_id")).select("_good", statistics(F.col(text)).alias("c"))
+    counted = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(some), "_id").select("_good", statistics(F.col("_text")).alias("c"))
     got = np.array([(r["_good"], *r["c"]) for r in counted.limit(2 * rows).collect()], np.int64).reshape(-1, 1 + len(COUNTS))
     return boost(features(got[:, 1:]), got[:, 0] > 0, list(FEATURES.values())) if len(got) else None
 
