@@ -11,12 +11,14 @@ prototypes first, since common n-grams would otherwise drown the differences.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ LETTERS = 2048  # letters whose code points agree modulo this share a vector
 SIZE = 3
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
-NOT_LETTERS = regex.compile(r"\P{L}+")
+# Signs such as ½ and ② count as word characters, but are neither letters nor digits.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
 
 
 @cache
@@ -114,4 +118,5 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
         kinds = {"lang": pa.string(), "score": pa.float64(), "letters": pa.bool_()}
         return pa.StructArray.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
-    return closest(text)
+    # Called so, Spark doesn't compute it a second time for a filter on its result.
+    return closest.asNondeterministic()(text)
