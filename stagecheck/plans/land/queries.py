@@ -10,6 +10,7 @@ and read it back, and the report materializes the log's open rows).
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from stagecheck.operators.links import components
 from stagecheck.operators.profile import profile_tables
 from stagecheck.plans.checks import LOG_COLUMNS
 from stagecheck.plans.export import read_log, write_run
+from stagecheck.plans.land.localities import LOCALITIES
 from stagecheck.plans.land.pack import LAND_PACK
 from stagecheck.plans.land.setup import land_pack_for
+from stagecheck.plans.reaudit import reaudit
 from stagecheck.plans.report import REPORT_COLUMNS, SIGN_OFF_COLUMNS, checklist_report
 from stagecheck.plans.review import area_summary, open_items
-from stagecheck.plans.suite import AuditRun, run_audit
+from stagecheck.plans.suite import AuditRun, new_run_id, run_audit
 from stagecheck.sources.reader import read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
 from stagecheck.sources.storage import checkpoint_folder, shared_folder
@@ -214,6 +217,18 @@ def land_qc_report(spark: SparkSession, folder: str, setup: bool = False) -> Dat
     return checklist_report(run.log, run.pack, sign_off_columns=True).select(*REPORT_COLUMNS, *SIGN_OFF_COLUMNS)
 
 
+def reaudited(before: dict[str, DataFrame], after: dict[str, DataFrame], log: DataFrame) -> DataFrame:
+    """Audit a corrected load from the earlier load and its log, and store the new log as a run of its own.
+
+    Returns the stored log with ``carried``: true for verdicts taken from the earlier one.
+    """
+    at = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_id = new_run_id(at)
+    merged = reaudit(LAND_PACK, before, after, log, LOCALITIES)
+    stamped = merged.select(F.lit(run_id).alias("run_id"), F.lit(at).cast("timestamp_ntz").alias("checked_at"), *LOG_COLUMNS, "carried")
+    return stored_run(AuditRun(run_id, at, LAND_PACK, stamped)).log.select(*LOG_COLUMNS, "carried")
+
+
 def qc_open_items(spark: SparkSession, folder: str) -> DataFrame:
     """What a person must still work: every FAIL and CHECK verdict."""
     return open_items(land_run(spark, folder).log)
