@@ -11,14 +11,12 @@ prototypes first, since common n-grams would otherwise drown the differences.
 
 from __future__ import annotations
 
-import re
-import sys
-import unicodedata
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +27,7 @@ LETTERS = 2048  # letters whose code points agree modulo this share a vector
 SIZE = 3
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
-# Signs such as ½ and ② count as word characters, but are neither letters nor digits.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 @cache
