@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagecheck.functions.verdict import FAIL, PASS, all_of, verdict
+from stagecheck.functions.verdict import FAIL, PASS, verdict
+from stagecheck.operators.table import HIT, mark_matches
 
 
 def reciprocal(
@@ -27,26 +28,14 @@ def reciprocal(
 
     A self-link is its own reverse. Any NULL end part matches nothing. The set
     of ends is reduced to distinct (src, dst) pairs before the join, so repeated
-    links cost one row on that side; every input row keeps its own verdict.
+    links cost one row on that side; every input row keeps its own verdict, and
+    Spark can split a link that repeats often.
     """
-    n = len(src)
-    if len(dst) != n:
+    if len(dst) != len(src):
         raise ValueError("both ends need the same number of key parts")
-    e = edges.select(
-        *[F.col(c) for c in keep],
-        *[s.alias(f"_s{i}") for i, s in enumerate(src)],
-        *[d.alias(f"_d{i}") for i, d in enumerate(dst)],
-    )
-    pairs = (
-        e.select(*[F.col(f"_s{i}").alias(f"_rs{i}") for i in range(n)], *[F.col(f"_d{i}").alias(f"_rd{i}") for i in range(n)])
-        .where(all_of([F.col(f"_rs{i}").isNotNull() for i in range(n)] + [F.col(f"_rd{i}").isNotNull() for i in range(n)]))
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
-    condition = [e[f"_d{i}"] == pairs[f"_rs{i}"] for i in range(n)] + [e[f"_s{i}"] == pairs[f"_rd{i}"] for i in range(n)]
-    joined = e.join(pairs, condition, "left")
-    v = verdict((~F.coalesce(pairs["_hit"], F.lit(False)), FAIL, message))
-    return joined.select(*[e[c] for c in keep], v.status.alias("status"), v.message.alias("message"))
+    judged = mark_matches(edges, [*dst, *src], [*src, *dst], edges)
+    v = verdict((~F.col(HIT), FAIL, message))
+    return judged.select(*keep, v.status.alias("status"), v.message.alias("message"))
 
 
 def link_counts(edges: DataFrame, src: str, dst: str) -> DataFrame:

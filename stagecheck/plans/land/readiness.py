@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stagecheck.functions.verdict import CHECK, FAIL, PASS
 from stagecheck.plans.checks import Tables
-from stagecheck.plans.land.pack import AGREEMENT, DOI, PAYEE, PROVISION, TRACT
-from stagecheck.plans.land.queries import land_run, land_tables
+from stagecheck.plans.land.pack import AGREEMENT, DOI, LAND_PACK, PAYEE, PROVISION, TRACT
+from stagecheck.plans.land.queries import land_tables
+from stagecheck.plans.suite import run_audit
 
 
 def record_agreements(t: Tables) -> DataFrame:
@@ -54,6 +55,7 @@ def agreement_status(log: DataFrame, t: Tables) -> DataFrame:
 
 
 def agreement_go_live_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Go-live status of every agreement, from a run of the land checks."""
-    tables = land_tables(spark, folder, ["agreement", "agreement_tract", "tract_doi", "provision", "payee"])
-    return agreement_status(land_run(spark, folder).log, tables)
+    """Go-live status of every agreement, from the land checks on agreements and what belongs to them."""
+    own = LAND_PACK.subset([c.check_id for c in LAND_PACK if c.area in (AGREEMENT, TRACT, DOI, PROVISION, PAYEE)])
+    tables = land_tables(spark, folder, own.reads)
+    return agreement_status(run_audit(tables, own).log, tables)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from stagecheck.functions.verdict import norm
 from stagecheck.operators import table
-from stagecheck.operators.links import _key, _lowest
+from stagecheck.operators.links import _key, _lowest, reciprocal
 from stagecheck.operators.reconcile import reconcile_summary, summarize_feed
 
 from planning import plan_text
@@ -47,7 +48,9 @@ def test_hot_and_null_keys_in_reconciliation(spark):
     assert statuses[(True, "FAIL")] == 50
 
 
-def test_a_hot_node_is_split_in_the_component_joins(spark):
+@pytest.fixture
+def small_partitions(spark):
+    """Joins shuffle both sides, and partitions of a few kilobytes already count as skewed."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -57,15 +60,28 @@ def test_a_hot_node_is_split_in_the_component_joins(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        # Made-up links: two thirds of the larger ends hang on node 0.
-        ids = spark.range(1, 60_000, numPartitions=8)
-        edges = ids.select(F.col("id").alias("hi"), F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") - 1).alias("lo"))
-        joined = edges.withColumn("node", _key("lo")).join(_lowest(edges).drop("hi"), "node", "left")
-        joined.collect()
-        assert "skew=true" in plan_text(joined)
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_hot_node_is_split_in_the_component_joins(spark, small_partitions):
+    # Made-up links: two thirds of the larger ends hang on node 0.
+    ids = spark.range(1, 60_000, numPartitions=8)
+    edges = ids.select(F.col("id").alias("hi"), F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") - 1).alias("lo"))
+    joined = edges.withColumn("node", _key("lo")).join(_lowest(edges).drop("hi"), "node", "left")
+    joined.collect()
+    assert "skew=true" in plan_text(joined)
+
+
+def test_a_repeated_link_is_split(spark, small_partitions):
+    # Made-up links: two thirds of the rows are the same link, whose reverse is there once.
+    ids = spark.range(0, 60_000, numPartitions=8)
+    hot = F.col("id") % 3 > 0
+    links = ids.select("id", F.when(hot, 1).otherwise(F.col("id") + 10).alias("a"), F.when(hot, 2).otherwise(F.col("id") + 11).alias("b"))
+    links = links.union(spark.createDataFrame([(-1, 2, 1)], "id long, a long, b long"))
+    judged = reciprocal(links, [F.col("a")], [F.col("b")], ["id"])
+    assert Counter(r["status"] for r in judged.collect()) == {"PASS": 40_001, "FAIL": 20_000}
+    assert "skew=true" in plan_text(judged)
