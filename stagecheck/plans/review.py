@@ -77,8 +77,8 @@ SIGN_OFF_SCHEMA = StructType(
 
 
 def latest_sign_offs(sign_offs: DataFrame) -> DataFrame:
-    """The most recent sign-off entry of each check (one row per check)."""
-    w = Window.partitionBy("check_id").orderBy(F.col("reviewed_at").desc_nulls_last())
+    """The most recent sign-off entry of each check (one row per check); of equally recent ones the first by reviewer and content."""
+    w = Window.partitionBy("check_id").orderBy(F.col("reviewed_at").desc_nulls_last(), "reviewer", "reviewed", "analyst_notes", "signed_status")
     return sign_offs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
