@@ -22,7 +22,7 @@ from stagecheck.sources.storage import stored
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # of text in lower case: letters, digits, all beyond ASCII
 HITS = "struct<n_words:long,n_hit:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
-BLOCK_CHARS = 20_000_000  # benchmark text sent to tasks at once
+BLOCK_CHARS = 5_000_000  # benchmark text sent to tasks at once: its windows take up less than 50 MB
 
 
 class BenchmarkWindows:
@@ -37,11 +37,11 @@ class BenchmarkWindows:
             if words:
                 own = np.array(words, np.uint64)
                 length = min(size, len(own))
-                found.setdefault(length, []).append((np.lib.stride_tricks.sliding_window_view(own, length), window_hashes(own, length), k))
+                found.setdefault(length, []).append((np.lib.stride_tricks.sliding_window_view(own.astype(np.uint32), length), window_hashes(own, length), k))
         self.tables = {}
         for length, parts in found.items():
             windows = np.concatenate([w for w, _, _ in parts])
-            owner = np.concatenate([np.full(len(w), k) for w, _, k in parts])
+            owner = np.concatenate([np.full(len(w), k, np.int32) for w, _, k in parts])
             hashes = np.concatenate([h for _, h, _ in parts])
             order = np.argsort(hashes, kind="stable")
             self.tables[length] = hashes[order], windows[order], owner[order]

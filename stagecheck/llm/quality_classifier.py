@@ -9,6 +9,7 @@ bytes need no word lists and see markup, capitals and symbols as well as words.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,25 @@ def indicators(text: bytes) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
+def packed_indicators(text: Column | str) -> Column:
+    """A text's indicators as compressed bits: about as long as a short text, and never much over ``SLOTS / 8`` bytes."""
+
+    def packed(text: bytes) -> bytes:
+        seen = np.zeros(SLOTS, bool)
+        seen[indicators(text)] = True
+        return zlib.compress(np.packbits(seen).tobytes(), 1)
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([packed(t) for t in utf8(texts)], pa.binary())
+
+    return pack(text)
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))).astype(np.int32)
+
+
 @dataclass
 class LinearModel:
     """One weight per slot. ``slope`` and ``shift`` turn a margin into the probability of a good text."""
@@ -52,18 +72,17 @@ class LinearModel:
 
 def log_count_ratios(rows: list[np.ndarray], good: np.ndarray, smooth: float = 1.0) -> np.ndarray:
     def share(own: list[np.ndarray]) -> np.ndarray:
-        n = smooth + np.bincount(np.concatenate([*own, np.empty(0, np.int64)]), minlength=SLOTS)
+        n = smooth + np.bincount(np.concatenate([*own, np.empty(0, np.int32)]), minlength=SLOTS)
         return n / n.sum()
 
     return np.log(share([r for r, g in zip(rows, good) if g]) / share([r for r, g in zip(rows, good) if not g]))
 
 
-def fit(texts: list[bytes], good: np.ndarray, cost: float = 1.0, passes: int = 12) -> LinearModel:
-    """Dual coordinate descent: one text's multiplier at a time, in a fixed random order per pass.
+def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, passes: int = 12) -> LinearModel:
+    """Fit texts given by their indicators by dual coordinate descent: one text's multiplier at a time, in a fixed random order per pass.
 
     The margins are calibrated on every fifth text, which the calibrating fit leaves out.
     """
-    rows = [indicators(t) for t in texts]
     if good.all() or not good.any():  # one class only: nothing to tell apart
         return LinearModel(np.zeros(SLOTS), 0.0, 0.0, 6.0 if good.any() else -6.0)
 
@@ -105,13 +124,14 @@ def calibrate(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[f
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, label: str = "quality", doc_id: str = "doc_id", text: str = "text") -> LinearModel:
-    """Fit the model to at most ``rows`` labelled documents, chosen by a hash of their id."""
+    """Fit the model to at most ``rows`` labelled documents, chosen by a hash of their id. Only their indicators are collected."""
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
     some = known.select(F.col(doc_id).alias("_id"), (F.col(label) > 0).alias("_good")).orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    got = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(some), "_id").select("_good", F.encode("_text", "utf-8").alias("_text")).limit(rows).collect()
+    chosen = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(some), "_id").limit(rows)
+    got = chosen.select("_good", packed_indicators("_text").alias("_slots")).collect()
     if not got:
         return LinearModel(np.zeros(SLOTS), 0.0, 0.0, 0.0)
-    return fit([bytes(r["_text"] or b"") for r in got], np.array([r["_good"] for r in got]))
+    return fit([unpacked(r["_slots"]) for r in got], np.array([r["_good"] for r in got]))
 
 
 def quality_score(text: Column | str, model: LinearModel) -> Column:
