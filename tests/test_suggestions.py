@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stagecheck.operators import partners
 from stagecheck.operators.nearest import nearest_rows
 from stagecheck.operators.partners import similar_texts
 from stagecheck.plans.land import params
@@ -117,3 +118,15 @@ def test_nearest_location_of_tracts_off_the_grid(spark, data_dir):
             n, row, at = nearest(key(r), grid)
             expected[r.agreement_tract_id] = (row, n, "; ".join(params.GRID_COLUMNS[i] for i in at))
     assert {r.record_id: (r.lv_landgrid_id, r.differing, r.differing_fields) for r in tract_nearest_grid_location(spark, folder).collect()} == expected
+
+
+def test_long_alike_texts_are_compared_once_per_pair(spark, monkeypatch):
+    """They share nearly all their character pairs, but only one comparison is made for each two texts."""
+    common = "estate of {}, deceased, care of the executor under the will of the county"
+    left = spark.createDataFrame([(common.format(f"a{i}"),) for i in range(20)], "text string")
+    right = spark.createDataFrame([(common.format(f"b{i}"),) for i in range(20)], "text string")
+    compared = []
+    keep = partners.stored
+    monkeypatch.setattr(partners, "stored", lambda df, name: compared.append((name, keep(df, name))) or compared[-1][1])
+    assert similar_texts(left, right).count() == 400
+    assert dict(compared)["texts-to-compare"].count() == 400
