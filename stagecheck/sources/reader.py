@@ -10,6 +10,7 @@ audit projects only the declared ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -60,6 +61,20 @@ def conform(name: str, df: DataFrame, declared: StructType) -> DataFrame:
 OPEN_THREADS = 8
 
 
+# Staging columns repeat few values, so a table takes up many times its files' size
+# once it is in memory. Spark goes by the files when it picks a join's side to
+# collect on the driver and send to every executor.
+BROADCAST_BYTES = 1 << 20
+
+
+def small_broadcasts(spark: SparkSession) -> None:
+    """From now on send whole tables to every executor only if their files are tiny; a lower limit that is set stays."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    if int(number) * 1024 ** " kmgtp".index(unit or " ") > BROADCAST_BYTES:
+        spark.conf.set(key, str(BROADCAST_BYTES))
+
+
 def _open_tables(
     spark: SparkSession, folder: str, names: list[str], fmt: str, missing_ok: bool
 ) -> dict[str, DataFrame | None]:
@@ -75,6 +90,7 @@ def _open_tables(
 
     if not names:
         return {}
+    small_broadcasts(spark)
     with ThreadPoolExecutor(max_workers=min(OPEN_THREADS, len(names))) as pool:
         return dict(zip(names, pool.map(open_one, names)))
 

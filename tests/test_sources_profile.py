@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-
+from planning import plan_text
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stagecheck.operators.profile import profile_table
 from stagecheck.sources.reader import SchemaMismatch, read_tables
@@ -45,3 +46,18 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
     got = [(r["column_name"], r["rows"], r["nulls"]) for r in profile_table("e", empty).orderBy("column_name").collect()]
     assert got == [("a", 0, 0), ("b", 0, 0)]
 
+
+@pytest.mark.parametrize("limit, kept", [("10MB", str(1 << 20)), ("256k", "256k"), ("-1", "-1")])
+def test_tables_of_a_few_megabytes_are_not_sent_to_every_executor(spark, scratch, limit, kept):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    schema = StructType([StructField("id", LongType())])
+    for name in ("one", "two"):
+        spark.range(1_000_000).write.parquet(f"{scratch}/{name}.parquet")
+    try:
+        spark.conf.set(key, limit)
+        t = read_tables(spark, scratch, schemas={"one": schema, "two": schema})
+        assert "BroadcastHashJoin" not in plan_text(t["one"].join(t["two"], "id"))
+        assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.set(key, before)
