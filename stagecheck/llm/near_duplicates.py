@@ -40,6 +40,7 @@ COORDINATES = 32
 MATCHES = 16  # a pair at similarity 0.8 has fewer with a probability of about 1 in 20,000
 COMMON = 4  # of a class's most common values, the lists whose smallest member it is compared with first
 SKETCH = 2048  # bits; each is equal for two sets with a probability of half of 1 + their similarity
+FIRST = 8  # 64-bit integers of a sketch that are compared first, where many pairs meet
 BLOCK = 500  # members of one list that meet in one group, about
 
 
@@ -108,16 +109,19 @@ def sketches(text: Column, size: int) -> Column:
     return describe(text)
 
 
-def close(percent: int) -> Column:
-    """Sketches ``a_bits`` and ``b_bits`` differ no more than those of similar sets; 1 in 30,000 of these would."""
-    differing = (1 - percent / 100) / 2
-    most = SKETCH * differing + 4 * (SKETCH * differing * (1 - differing)) ** 0.5
-    return sum((F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0)) <= int(most)
+def close(percent: int, parts: int = SKETCH // 64, deviations: int = 4) -> Column:
+    """The first ``parts`` integers of sketches ``a_bits`` and ``b_bits`` differ no more than those of similar sets.
+
+    Of these, 1 in 30,000 would differ more at four standard deviations, 1 in 3,000,000 at five.
+    """
+    bits, differing = 64 * parts, (1 - percent / 100) / 2
+    most = bits * differing + deviations * (bits * differing * (1 - differing)) ** 0.5
+    return sum((F.bit_count(F.get("a_bits", F.lit(i)).bitwiseXOR(F.get("b_bits", F.lit(i)))) for i in range(parts)), F.lit(0)) <= int(most)
 
 
-def matching(percent: int) -> Column:
-    """Sets ``a`` and ``b`` collide in enough coordinates, and their sketches are close."""
-    return close(percent) & (F.size(F.array_intersect("a_own", "b_own")) >= MATCHES)
+def colliding() -> Column:
+    """Sets ``a`` and ``b`` share enough coordinates."""
+    return F.size(F.array_intersect("a_own", "b_own")) >= MATCHES
 
 
 def shared_posts(classes: DataFrame) -> DataFrame:
@@ -159,8 +163,9 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     smallest = lists.groupBy(F.bitwise_not("post").alias("_not")).agg(F.min("class_id").alias("b"), F.count(F.lit(1)).alias("n"))
     heads = smallest.where("n > 1").select(F.bitwise_not("_not").alias("post"), "b")
     pairs = lists.join(heads, "post").where("class_id > b").select(F.col("class_id").alias("a"), "b").distinct()
-    near = pairs.join(bits.toDF("a", "a_bits", "a_own"), "a").join(bits.toDF("b", "b_bits", "b_own"), "b").where(matching(percent)).select("a", "b")
-    linked = stored(components(confirmed(near, texts, size, percent), "a", "b").select(F.col("node").alias("class_id"), F.col("component_id").alias("family")), "near-duplicate-families")
+    near = pairs.join(bits.toDF("a", "a_bits", "a_own"), "a").join(bits.toDF("b", "b_bits", "b_own"), "b").where(close(percent) & colliding()).select("a", "b")
+    near = stored(confirmed(near, texts, size, percent), "near-duplicate-pairs")
+    linked = stored(components(near, "a", "b").select(F.col("node").alias("class_id"), F.col("component_id").alias("family")), "near-duplicate-families")
 
     # Then, in lists that hold more than one family, members of different families with each other.
     members = posted.join(linked, "class_id", "left").select(
@@ -184,10 +189,13 @@ def families(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     # A pair that meets in several lists leaves the join from one of them.
     once = F.array_min(F.array_intersect("a_prefix", "b_prefix")) == F.col("post")
     other_family = (F.col("a") > F.col("b")) & (F.col("a_family") != F.col("b_family"))
-    across = left.join(right, ["post", "block"]).where(other_family & matching(percent) & once)
-    rest = confirmed(across.select("a", "b").distinct(), texts, size, percent)
+    # Nearly all pairs end at a part of their sketches. Whole ones would make this condition, and with it the join, many times slower.
+    across = left.join(right, ["post", "block"]).where(other_family & close(percent, FIRST, deviations=5) & colliding() & once)
+    across = across.select("a", "b", "a_bits", "b_bits").dropDuplicates(["a", "b"]).where(close(percent))
+    rest = confirmed(across.select("a", "b"), texts, size, percent)
     family = lambda end: members.select(F.col("class_id").alias(end), F.col("family").alias(f"{end}_family")).distinct()
-    joined = components(rest.join(family("a"), "a").join(family("b"), "b"), "a_family", "b_family")
+    links = stored(rest.join(family("a"), "a").join(family("b"), "b").select("a_family", "b_family"), "near-duplicate-links")
+    joined = components(links, "a_family", "b_family")
     merged = joined.select(F.col("node").alias("family"), "component_id")
     every = members.select("class_id", "family").distinct()
     return every.join(merged, "family", "left").select("class_id", F.coalesce("component_id", "family").alias("component_id"))
