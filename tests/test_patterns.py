@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+from stagecheck.plans import patterns
 from stagecheck.plans.checks import RowCheck
 from stagecheck.plans.land.attributes import BELONGS_TO, RECORDS, is_attribute, qc_failure_patterns
 from stagecheck.plans.land.pack import LAND_PACK
@@ -68,3 +69,13 @@ def test_patterns_of_the_land_checks(spark, data_dir):
         rows.append((r.check_id, r.status, tuple(text for _, text in own)))
     expected = brute(rows)
     assert len(expected) > 100 and found(qc_failure_patterns(spark, folder)) == expected
+
+
+def test_rare_attributes_leave_the_search(spark, monkeypatch):
+    """Rows that differ only in values too rare for any pattern are searched as one."""
+    kept, store = {}, patterns.stored
+    monkeypatch.setattr(patterns, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    rows = [("c", "FAIL" if i % 3 else "PASS", ["a=1", f"b={i}"]) for i in range(60)] + [("c", "PASS", ["a=2", "b=0"])] * 60
+    got = patterns.failure_patterns(spark.createDataFrame(rows, "check_id string, status string, items array<string>"), size=1).collect()
+    assert [(r.pattern, r.failed, r.rows) for r in got] == [(["a=1"], 40, 60)]
+    assert kept["frequent-attributes"].count() == 2 < kept["equal-attributes"].count()
