@@ -29,7 +29,7 @@ from stagecheck.plans.review import area_summary, open_items
 from stagecheck.plans.suite import AuditRun, new_run_id, run_audit
 from stagecheck.sources.reader import read_tables
 from stagecheck.sources.schemas import LAND_SCHEMAS, SETUP_SCHEMAS
-from stagecheck.sources.storage import checkpoint_folder, shared_folder
+from stagecheck.sources.storage import checkpoint_folder, shared_folder, stored
 
 
 def land_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
@@ -56,10 +56,7 @@ def land_run(spark: SparkSession, folder: str, setup: bool = False) -> AuditRun:
 
 def stored_run(run: AuditRun) -> AuditRun:
     """The run with its log stored by run id and status: what is derived from it does not audit again."""
-    spark = run.log.sparkSession
-    folder = shared_folder(spark, "runs")
-    run.log.write.partitionBy("run_id", "status").parquet(folder)
-    return replace(run, log=spark.read.schema(run.log.schema).parquet(folder).select(*run.log.columns))
+    return replace(run, log=stored(run.log, "runs", by=["run_id", "status"]))
 
 
 def agreement_name_by_class(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +36,32 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/stagecheck/{name}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh shared folder and read it back: later steps reuse it, lineage ends."""
+OPEN_FILES = 64
+
+
+def write_split(df: DataFrame, folder: str, by: Sequence[str]) -> None:
+    """Add a table to ``folder``, split by columns of few values.
+
+    A task keeps a file open for each value, up to ``OPEN_FILES``. By default Spark
+    sorts all rows of a task by these columns instead, which takes memory for all of them.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, str(OPEN_FILES))
+    try:
+        df.write.mode("append").partitionBy(*by).parquet(folder)
+    finally:
+        conf.set(key, before)
+
+
+def stored(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back: later steps reuse it, lineage ends.
+
+    Split ``by`` columns of few values, it is read in part by steps that need only some of them.
+    """
     folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    if by:
+        write_split(df, folder, by)
+    else:
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
