@@ -17,6 +17,7 @@ What a change affects depends on the check:
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -28,6 +29,7 @@ from stagecheck.plans.suite import fused_rows
 from stagecheck.sources.storage import stored
 
 BUCKETS = 4096
+TABLES_AT_ONCE = 4
 
 #: Groups that changed rows of a table belong to, where it takes another table to tell; gets the rows and both loads.
 Reach = Callable[[DataFrame, Tables, Tables], DataFrame]
@@ -106,9 +108,12 @@ def judged_by_group(check: FrameCheck, locality: Locality, before: Tables, after
 def reaudit(pack: Pack, before: Tables, after: Tables, log: DataFrame, localities: Mapping[str, Locality]) -> DataFrame:
     """The log of ``after``, from the ``log`` of ``before``: its columns, and ``carried`` for rows taken over.
 
-    The rows are those of a full audit. ``log`` must be the same pack's.
+    The rows are those of a full audit. ``log`` must be the same pack's. Each
+    check's rows are read by themselves, so a log stored split by ``check_id`` is read once in all.
     """
-    changes = {name: rows for name in pack.reads if (rows := changed_rows(before[name], after[name])) is not None}
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        compared = dict(zip(pack.reads, pool.map(lambda name: changed_rows(before[name], after[name]), pack.reads)))
+    changes = {name: rows for name, rows in compared.items() if rows is not None}
     untouched = [c.check_id for c in pack if not set(c.reads) & set(changes)]
     carried, again = [log.where(F.col("check_id").isin(untouched)).select(*LOG_COLUMNS)], []
     rows_of: dict[tuple[str, str], list[RowCheck]] = {}
