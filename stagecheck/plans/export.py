@@ -19,6 +19,7 @@ is never seen.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from stagecheck.plans.checks import LOG_COLUMNS
 from stagecheck.plans.report import REPORT_COLUMNS, SIGN_OFF_COLUMNS
 from stagecheck.plans.suite import AuditRun
+from stagecheck.sources.storage import write_split
 
 WRITES_SCHEMA = StructType(
     [
@@ -61,17 +63,17 @@ def _root(folder: str) -> str:
     return folder.rstrip("/")
 
 
-def write_run(run: AuditRun, report: DataFrame, folder: str) -> str:
-    """Store a run's log and report; returns the id of this write."""
+def write_run(run: AuditRun, report: DataFrame | Callable[[DataFrame], DataFrame], folder: str) -> str:
+    """Store a run's log and report; returns the id of this write.
+
+    A ``report`` can also be a function of the log. It gets the log as stored, so nothing is audited twice.
+    """
     spark = run.log.sparkSession
     root = _root(folder)
     write_id = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    (
-        run.log.withColumn("write_id", F.lit(write_id))
-        .write.mode("append")
-        .partitionBy("run_id", "status")
-        .parquet(f"{root}/log")
-    )
+    write_split(run.log.withColumn("write_id", F.lit(write_id)), f"{root}/log", ["run_id", "status"])
+    if callable(report):
+        report = report(written_log(spark, root, run.run_id, write_id))
     # The report has one row per check of the pack, so one output file is safe.
     (
         report.select(*[F.col(f.name) if f.name in report.columns else F.lit(None).cast(f.dataType).alias(f.name)
@@ -102,15 +104,18 @@ def latest_write(spark: SparkSession, folder: str, run_id: str) -> str | None:
     return row["write_id"] if row else None
 
 
+def written_log(spark: SparkSession, folder: str, run_id: str, write_id: str) -> DataFrame:
+    """The log of one write of a run (partition-pruned to the run)."""
+    stored = spark.read.parquet(f"{_root(folder)}/log")
+    return stored.where((F.col("run_id") == run_id) & (F.col("write_id") == write_id)).select("run_id", "checked_at", *LOG_COLUMNS)
+
+
 def read_log(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
-    """The stored log of a run as last written (partition-pruned to the run)."""
+    """The stored log of a run as last written."""
     write_id = latest_write(spark, folder, run_id)
     if write_id is None:
         raise FileNotFoundError(f"no completed write of run {run_id} under {folder}")
-    stored = spark.read.parquet(f"{_root(folder)}/log")
-    return stored.where((F.col("run_id") == run_id) & (F.col("write_id") == write_id)).select(
-        "run_id", "checked_at", *LOG_COLUMNS
-    )
+    return written_log(spark, folder, run_id, write_id)
 
 
 def read_report(spark: SparkSession, folder: str, run_id: str) -> DataFrame:

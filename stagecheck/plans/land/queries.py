@@ -238,10 +238,9 @@ def qc_area_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def exported_log(run: AuditRun) -> DataFrame:
     """Store a run's log and report under the shared folder and read the log back."""
-    run, spark = stored_run(run), run.log.sparkSession
-    report = checklist_report(run.log, run.pack, sign_off_columns=True)
+    spark = run.log.sparkSession
     out = shared_folder(spark, "exports")
-    write_run(run, report, out)
+    write_run(run, lambda log: checklist_report(log, run.pack, sign_off_columns=True), out)
     return read_log(spark, out, run.run_id).select(*LOG_COLUMNS)
 
 
