@@ -18,8 +18,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import takewhile
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,8 @@ from pyspark.sql.types import (
 from stagecheck.plans.checks import LOG_COLUMNS, Check, FrameCheck, Pack, RowCheck, Tables, log_rows
 from stagecheck.plans.suite import fused_rows
 
+UNITS_AT_ONCE = 4  # most units are too small to keep a cluster busy alone
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("run_id", StringType(), False),
@@ -132,21 +137,35 @@ class DurableRun:
     ) -> list[str]:
         """Run every unit not yet committed; returns the names of units run now.
 
-        ``stop_before`` lets a caller end the run early, before the first unit
-        it returns true for; a restart picks up from there.
+        Units start in order, ``UNITS_AT_ONCE`` at a time. ``stop_before`` lets a
+        caller end the run early, before the first unit it returns true for; a
+        restart picks up from there. If a unit fails, no further one starts.
         """
         done = self.committed()
-        ran = []
-        for unit in self.units:
-            if unit.name in done:
-                continue
-            if stop_before is not None and stop_before(unit):
-                break
-            attempt = f"a{uuid.uuid4().hex}"
-            unit.rows(tables).write.parquet(self._path(unit.name, attempt))
-            self._commit(unit, attempt)
-            ran.append(unit.name)
-        return ran
+        left = takewhile(lambda unit: stop_before is None or not stop_before(unit), [u for u in self.units if u.name not in done])
+        taking, committing, failed, ran = Lock(), Lock(), [], set()
+
+        def work() -> None:
+            while True:
+                with taking:
+                    unit = None if failed else next(left, None)
+                if unit is None:
+                    return
+                try:
+                    attempt = f"a{uuid.uuid4().hex}"
+                    unit.rows(tables).write.parquet(self._path(unit.name, attempt))
+                    with committing:  # writes to one folder must not overlap
+                        self._commit(unit, attempt)
+                    ran.add(unit.name)
+                except Exception:
+                    failed.append(unit.name)
+                    raise
+
+        with ThreadPoolExecutor(UNITS_AT_ONCE) as pool:
+            workers = [pool.submit(work) for _ in range(UNITS_AT_ONCE)]
+        for worker in workers:
+            worker.result()
+        return [u.name for u in self.units if u.name in ran]
 
     def _commit(self, unit: Unit, attempt: str) -> None:
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)

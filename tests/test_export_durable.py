@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stagecheck.plans.export import read_log, read_report, write_run
 from stagecheck.plans.report import checklist_report
 from stagecheck.plans.suite import audit_log, run_audit
 from stagecheck.operators import row
+from stagecheck.sources.storage import stored, write_split
 
 from planning import plan_text
 
@@ -103,3 +105,38 @@ def test_runs_do_not_see_each_other(spark, scratch):
     assert DurableRun(spark, scratch, pack, "x2").pending() == ["notes", "rows-things"]
     with pytest.raises(FileNotFoundError):
         read_log(spark, scratch, "never-written")
+
+
+def test_a_split_write_needs_no_sort(spark, scratch):
+    """Parts are written by files kept open, a setting that holds for this write only; a reader of one value opens one part."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    df = spark.range(0, 100, 1, 1).selectExpr("id", "if(id % 2 = 0, 'FAIL', 'PASS') AS status")
+    write_split(df, f"{scratch}/split", ["status"])
+    back = stored(df, "split", by=["status"])
+    assert spark.conf.get(key) == before and back.columns == df.columns
+    assert sorted(back.collect()) == sorted(df.collect()) == sorted(spark.read.parquet(f"{scratch}/split").collect())
+    plan = plan_text(back.where("status = 'FAIL'"))
+    assert "status" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_a_report_is_made_from_the_stored_log(spark, scratch):
+    pack, plans = awkward_pack(), []
+    run = run_audit(things(spark), pack, run_id="r4")
+    write_run(run, lambda log: plans.append(plan_text(log)) or checklist_report(log, pack), scratch)
+    assert "FileScan parquet" in plans[0] and "Scan ExistingRDD" not in plans[0]
+    want = {r["check_id"]: r["failed_count"] for r in checklist_report(run.log, pack).collect()}
+    assert {r["check_id"]: r["failed_count"] for r in read_report(spark, scratch, "r4").collect()} == want
+
+
+def test_units_run_side_by_side(spark, scratch):
+    """Two checks that wait for each other both finish."""
+    together = Barrier(2)
+
+    def build(t):
+        together.wait(timeout=60)
+        return t["things"].selectExpr("id AS record_id", "'PASS' AS status", "'PASS' AS message")
+
+    pack = Pack("pair", tuple(FrameCheck(name, "Things", name, ("things",), build) for name in ("one", "two")))
+    run = DurableRun(spark, scratch, pack, "p1")
+    assert run.run(things(spark)) == ["one", "two"] and run.log().count() == 8
