@@ -65,14 +65,21 @@ OPEN_THREADS = 8
 # once it is in memory. Spark goes by the files when it picks a join's side to
 # collect on the driver and send to every executor.
 BROADCAST_BYTES = 1 << 20
+# For the same reason a task reads less of a file than Spark's 128 MB, of which an audit makes several log rows per record.
+PORTION_BYTES = 16 << 20
 
 
-def small_broadcasts(spark: SparkSession) -> None:
-    """From now on send whole tables to every executor only if their files are tiny; a lower limit that is set stays."""
-    key = "spark.sql.autoBroadcastJoinThreshold"
+def at_most(spark: SparkSession, key: str, most: int) -> None:
+    """From now on a setting in bytes is ``most``; a lower one that is set stays."""
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
-    if int(number) * 1024 ** " kmgtp".index(unit or " ") > BROADCAST_BYTES:
-        spark.conf.set(key, str(BROADCAST_BYTES))
+    if int(number) * 1024 ** " kmgtp".index(unit or " ") > most:
+        spark.conf.set(key, str(most))
+
+
+def small_portions(spark: SparkSession) -> None:
+    """From now on broadcast whole tables only if their files are tiny, and deal files out in small portions."""
+    at_most(spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_BYTES)
+    at_most(spark, "spark.sql.files.maxPartitionBytes", PORTION_BYTES)
 
 
 def _open_tables(
@@ -90,7 +97,7 @@ def _open_tables(
 
     if not names:
         return {}
-    small_broadcasts(spark)
+    small_portions(spark)
     with ThreadPoolExecutor(max_workers=min(OPEN_THREADS, len(names))) as pool:
         return dict(zip(names, pool.map(open_one, names)))
 

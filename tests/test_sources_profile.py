@@ -61,3 +61,15 @@ def test_tables_of_a_few_megabytes_are_not_sent_to_every_executor(spark, scratch
         assert spark.conf.get(key) == kept
     finally:
         spark.conf.set(key, before)
+
+
+def test_staging_files_are_dealt_out_in_small_portions(spark, data_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, after in (("128MB", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(key, given)
+            read_tables(spark, str(data_dir / "sf0.001"), ["asset"])
+            assert spark.conf.get(key) == after
+    finally:
+        spark.conf.set(key, before)
