@@ -4,16 +4,17 @@ The search goes through sets of columns from small to large. A row that is
 repeated under a set is repeated under each of its subsets too, so a column
 without which even all others together aren't a key belongs to every key, and
 the search starts from these. Distinct values are first estimated for many sets
-in one pass, which rules out most; the rest are counted exactly.
+in one pass, which rules out most; the rest are counted one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import batched, combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -30,35 +31,41 @@ SETS_PER_PASS = 200
 TABLES_AT_ONCE = 4
 
 
+def digests(table: DataFrame, sets: Sequence[ColumnSet], hashes: int) -> DataFrame:
+    """``set, h0, h1, ...`` for every row and set of columns: the set's number, and 64-bit hashes of the row's values in it.
+
+    NULL equals NULL. Of a row only this is shuffled, however wide its values are.
+    """
+    used = sorted(set().union(*sets))
+    # A column's hash depends on its name, so the hashes of a set's columns can be combined in any order.
+    single = table.select(*[F.xxhash64(F.lit(h), F.lit(c), F.col(c).isNull(), F.col(c)).alias(f"c{i}_{h}") for i, c in enumerate(used) for h in range(hashes)])
+
+    def combined(columns: ColumnSet, h: int) -> Column:
+        return reduce(lambda a, b: a.bitwiseXOR(b), [F.col(f"c{used.index(c)}_{h}") for c in sorted(columns)]).alias(f"h{h}")
+
+    return single.select(F.inline(F.array(*[F.struct(F.lit(i).alias("set"), *[combined(s, h) for h in range(hashes)]) for i, s in enumerate(sets)])))
+
+
 def distinct_estimates(table: DataFrame, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
     """About how many different rows the table has in each set of columns; NULL equals NULL."""
     found: dict[ColumnSet, int] = {}
     for some in batched(sets, SETS_PER_PASS):
-        used = sorted(set().union(*some))
-        # A column's hash depends on its name, so the hashes of a set's columns can be combined in any order.
-        hashed = table.select(*[F.xxhash64(F.lit(c), F.col(c).isNull(), F.col(c)).alias(f"h{i}") for i, c in enumerate(used)])
-        combined = []
-        for number, columns in enumerate(some):
-            first, *others = (F.col(f"h{used.index(c)}") for c in sorted(columns))
-            for other in others:
-                first = first.bitwiseXOR(other)
-            combined.append(F.struct(F.lit(number).alias("set"), first.alias("hash")))
-        counts = hashed.select(F.inline(F.array(*combined))).groupBy("set").agg(F.approx_count_distinct("hash", ERROR).alias("n"))
+        counts = digests(table, some, 1).groupBy("set").agg(F.approx_count_distinct("h0", ERROR).alias("n"))
         found |= {some[r["set"]]: r["n"] for r in counts.collect()}
     return found
 
 
 def repeated_rows(table: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """Exactly how many rows share their values in each set of columns with another row; NULL equals NULL."""
+    """How many rows share their values in each set of columns with another row; NULL equals NULL.
+
+    Values are taken as equal if 128 bits of hashes are, which no two different
+    ones among billions can be expected to have in common.
+    """
     found: dict[ColumnSet, int] = {}
     for some in batched(sets, SETS_PER_PASS):
-        used = sorted(set().union(*some))
-        # The grouping id has a bit for each column, the first one highest, set where the column is left out.
-        ids = {sum(1 << (len(used) - 1 - i) for i, c in enumerate(used) if c not in columns): columns for columns in some}
-        groups = table.groupingSets([[F.col(c) for c in sorted(columns)] for columns in some], *[F.col(c) for c in used])
-        counts = groups.agg(F.grouping_id().alias("left_out"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        totals = {r["left_out"]: r["n"] for r in counts.groupBy("left_out").agg(F.sum("rows").alias("n")).collect()}
-        found |= {columns: totals.get(left_out, 0) for left_out, columns in ids.items()}
+        counts = digests(table, some, 2).groupBy("set", "h0", "h1").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        totals = {r["set"]: r["n"] for r in counts.groupBy("set").agg(F.sum("rows").alias("n")).collect()}
+        found |= {columns: totals.get(i, 0) for i, columns in enumerate(some)}
     return found
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 from stagecheck.plans.discovery import STAGING_TABLES
-from stagecheck.plans.keys import smallest_keys, staging_key_discovery, table_keys
+from stagecheck.plans.keys import digests, repeated_rows, smallest_keys, staging_key_discovery, table_keys
 from stagecheck.sources.reader import read_table
 
 
@@ -49,3 +49,11 @@ def test_tables_without_a_key(spark):
     tables = {"twice": twice, "empty": twice.limit(0), "only_id": twice.select("id")}
     assert table_keys(tables).isEmpty()
     assert [tuple(r) for r in table_keys(tables, without_id=["only_id"]).collect()] == [("only_id", "id", 0)]
+
+
+def test_rows_are_counted_by_narrow_digests(spark):
+    """However wide its values are, only hashes of a row are grouped; NULL is neither empty text nor the text of another column."""
+    df = spark.createDataFrame([("x" * 500, None), ("x" * 500, ""), (None, "x" * 500), (None, "x" * 500)], "a string, b string")
+    sets = [frozenset("a"), frozenset("b"), frozenset("ab")]
+    assert [kind for _, kind in digests(df, sets, 2).dtypes] == ["int", "bigint", "bigint"]
+    assert repeated_rows(df, sets) == {sets[0]: 4, sets[1]: 2, sets[2]: 2}
