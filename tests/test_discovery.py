@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from stagecheck.plans.discovery import STAGING_TABLES, staging_reference_discovery
+from stagecheck.plans.discovery import STAGING_TABLES, column_values, staging_reference_discovery
 from stagecheck.sources.reader import read_table
 
 
@@ -37,3 +37,10 @@ def test_references_equal_comparing_all_columns(spark, data_dir):
     known = {r[:4]: r[-1] for r in got}
     assert known["agreement_tract", "agreement_id", "agreement", "agreement_id"] == 1
     assert known["payee", "owner_number", "owner_master", "owner_number"] == 1
+
+
+def test_values_carry_the_number_of_their_column(spark):
+    df = spark.createDataFrame([(1, "a "), (1, "A"), (2, None)], "id long, code string")
+    got = column_values(df, {"id": 4, "code": 7})
+    assert dict(got.dtypes)["at"] == "int"
+    assert {tuple(r) for r in got.collect()} == {(4, False, "1", 2), (4, False, "2", 1), (7, True, "A", 2)}
