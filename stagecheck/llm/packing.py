@@ -144,7 +144,8 @@ def pieces_of(text: Column | str, tokenizer: str, capacity: int, end_id: int) ->
         return pa.array(out, cut_type)
 
     cut_type = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
-    return cut(text)
+    # Called so, Spark doesn't encode every text a second time, in workers of their own, to filter out those without pieces.
+    return cut.asNondeterministic()(text)
 
 
 class OpenSequences:
